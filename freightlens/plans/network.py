@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions import numbers, places, text
-from freightlens.operators import network
+from freightlens.functions import numbers, places
+from freightlens.operators import approx, graph, network
 from freightlens.operators.normalize import freight_typed
+from freightlens.session import new_work_dir
+from freightlens.sources import export
 from freightlens.sources.tables import read_table
 
 
@@ -122,3 +124,92 @@ def preview_rows_query(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     """The ``n`` history rows with the smallest ids, as stored."""
     return _history(spark, data_dir).orderBy("ad_id").limit(n)
 
+
+
+# --- drawings -----------------------------------------------------------------
+
+def demand_drawing(spark: SparkSession, data_dir: str, level: str,
+                   threshold: int = network.DEFAULT_THRESHOLD,
+                   default_size: int = network.DEFAULT_SIZE) -> DataFrame:
+    """Node and collapsed-edge records of a demand drawing, written as JSON lines.
+
+    Returns the records read back from the written files.
+    """
+    edges = _edges(spark, data_dir, level)
+    nodes = network.demand_nodes(edges, threshold, default_size)
+    records = export.graph_records(nodes, network.collapse_edges(edges))
+    return export.write_graph_records(records, new_work_dir(spark, f"{level}-drawing"))
+
+
+def _nodes_of(records: DataFrame) -> DataFrame:
+    node = F.from_json("record", "label string, size bigint, title string")
+    return (records.where(F.col("kind") == "node")
+            .select(node.alias("n")).select("n.label", "n.size", "n.title"))
+
+
+def city_demand_network_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city of the comparable network with its drawing size and title; the
+    node and edge records are written for the viewer."""
+    return _nodes_of(demand_drawing(spark, data_dir, "city"))
+
+
+def state_demand_network_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _nodes_of(demand_drawing(spark, data_dir, "state"))
+
+
+def city_graph_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_drawing(spark, data_dir, "city")
+
+
+def state_graph_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_drawing(spark, data_dir, "state")
+
+
+# --- graph metrics of the city network ------------------------------------------
+
+def _city_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    vertices = (edges.select(F.explode(F.array("source", "target")).alias("id")).distinct())
+    return vertices, edges.select(F.col("source").alias("src"), F.col("target").alias("dst"))
+
+
+def city_triangles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    vertices, edges = _city_graph(_edges(spark, data_dir, "city"))
+    return (graph.triangle_counts(vertices, edges)
+            .select(F.col("id").alias("label"), "triangles"))
+
+
+def city_strong_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    vertices, edges = _city_graph(_edges(spark, data_dir, "city"))
+    return (graph.strong_components(vertices, edges)
+            .select(F.col("id").alias("label"), "component"))
+
+
+def sparse_city_slice_metrics_query(spark: SparkSession, data_dir: str,
+                                    day: str = "1") -> DataFrame:
+    """Size, degrees, triangles and component of every city in the slice of runs
+    made on one day of the month (the filter reaches the Parquet scan)."""
+    history = _history(spark, data_dir).where(F.col("Dia") == day)
+    edges = network.route_edges(history, "city").checkpoint(eager=True)
+    vertices, simple = _city_graph(edges)
+    sizes = network.appearance_counts(edges)
+    degs = network.degrees(edges)
+    tri = graph.triangle_counts(vertices, simple).withColumnRenamed("id", "label")
+    comp = graph.strong_components(vertices, simple).withColumnRenamed("id", "label")
+    return (sizes.join(degs, "label").join(tri, "label").join(comp, "label")
+            .select("label", "size", "in_degree", "out_degree", "triangles", "component"))
+
+
+# --- sketches ---------------------------------------------------------------------
+
+def approx_city_demand_query(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return approx.top_labels(_edges(spark, data_dir, "city"), k)
+
+
+def approx_distinct_routes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin state, estimated distinct city routes and distinct destination cities."""
+    history = _history(spark, data_dir).withColumn("origin_state", places.state_label("UF_origem"))
+    edges = network.route_edges(history, "city", keep=["origin_state"])
+    return approx.distinct_estimates(edges, "origin_state", {
+        "routes": F.xxhash64("source", "target"),
+        "cities": F.col("target"),
+    })
