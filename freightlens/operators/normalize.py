@@ -26,8 +26,8 @@ def vehicles(raw: DataFrame, column: str = "veiculo"):
     return text.parse_vehicle_list(column)
 
 
-def normalize_ads(raw: DataFrame) -> DataFrame:
-    """Raw ads to the fixed 12-column freight schema, plus ``ad_id``.
+def normalize_ads(raw: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+    """Raw ads to the fixed 12-column freight schema, plus ``ad_id`` and ``keep``.
 
     Built as one ``select`` because ``origem``/``Origem`` and ``km``/``KM``
     differ only in case and would overwrite each other in chained
@@ -50,6 +50,7 @@ def normalize_ads(raw: DataFrame) -> DataFrame:
         F.col("tipo").alias("Especie"),
         v1.alias("Veiculo_1"),
         v2.alias("Veiculo_2"),
+        *keep,
     )
 
 

@@ -263,3 +263,34 @@ def daily_etl_query(spark: SparkSession, data_dir: str,
     root = f"{work}/history"
     name = daily_etl(read_table(spark, data_dir, "ad_pages"), root, f"{work}/rejects", run_time)
     return _read_snapshot(spark, root, name)
+
+
+# --- reference SQL (DuckDB dialect) for tests of the jobs above ------------------
+
+TOLL_FLAG_SQL = """
+SELECT ad_id, valor, CASE WHEN valor LIKE '%Pedágio%' THEN 1 ELSE 0 END AS PED FROM raw_ads
+"""
+
+PER_TON_FLAG_SQL = """
+SELECT ad_id, coalesce(ton, '') AS ton_text,
+       CASE WHEN coalesce(ton, '') LIKE '%tonelada%' THEN 1 ELSE 0 END AS Pton
+FROM raw_ads
+"""
+
+SKIP_LEADING_ROWS_SQL = """
+SELECT * FROM raw_ads
+WHERE ad_id NOT IN (SELECT DISTINCT ad_id FROM raw_ads ORDER BY ad_id LIMIT 2)
+"""
+
+FETCH_DATE_PARTS_SQL = """
+SELECT page_id, year(t) AS Ano, month(t) AS Mes, day(t) AS Dia, strftime(t, '%Y%m%d_%H%M') AS run_stamp
+FROM (SELECT DISTINCT page_id, timezone('America/Sao_Paulo', fetched_at) AS t FROM ad_pages)
+"""
+
+LISTING_PAGE_PLAN_SQL = """
+SELECT page_id, n AS page_no,
+       CASE WHEN n = 1 THEN 'https://fretes.example/fretes/'
+            ELSE 'https://fretes.example/fretes/?pagina=' || n END AS url
+FROM (SELECT DISTINCT page_id FROM listing_pages WHERE url NOT LIKE '%?%'),
+     range(1, 6) r(n)
+"""

@@ -213,3 +213,128 @@ def approx_distinct_routes_query(spark: SparkSession, data_dir: str) -> DataFram
         "routes": F.xxhash64("source", "target"),
         "cities": F.col("target"),
     })
+
+
+# --- reference SQL (DuckDB dialect) for tests of the jobs above ------------------
+# The history's text columns read the way the jobs read them: whole reais before
+# the last comma, whole-number distance, integer flags.
+
+_COMPARABLE_SQL = r"""
+WITH priced AS (
+  SELECT *,
+    CASE WHEN Preco LIKE '%,%' THEN TRY_CAST(trim(translate(
+      regexp_replace(Preco, ',[^,]*$', ''), '.,ˆ', '')) AS BIGINT) END AS whole_reais,
+    CASE WHEN TRY_CAST(KM AS DOUBLE) = floor(TRY_CAST(KM AS DOUBLE))
+          AND abs(TRY_CAST(KM AS DOUBLE)) <= 2147483647
+         THEN CAST(TRY_CAST(KM AS DOUBLE) AS INTEGER) END AS whole_km
+  FROM freight_history
+),
+comparable AS (
+  SELECT *, whole_reais / whole_km AS ratio FROM priced
+  WHERE whole_reais IS NOT NULL AND whole_km IS NOT NULL AND whole_km <> 0
+    AND TRY_CAST(PED AS INTEGER) = 0 AND TRY_CAST(Pton AS INTEGER) = 0
+),
+city_edges AS (
+  SELECT ad_id, upper(UF_origem || ' - ' || Origem) AS source,
+         upper(UF_Destino || ' - ' || Destino) AS target, whole_km AS km,
+         whole_reais AS preco, ratio AS preco_km
+  FROM comparable
+  WHERE UF_origem IS NOT NULL AND Origem IS NOT NULL
+    AND UF_Destino IS NOT NULL AND Destino IS NOT NULL
+),
+state_edges AS (
+  SELECT ad_id, upper(UF_origem) AS source, upper(UF_Destino) AS target, whole_km AS km,
+         whole_reais AS preco, ratio AS preco_km
+  FROM comparable WHERE UF_origem IS NOT NULL AND UF_Destino IS NOT NULL
+)
+"""
+
+CITY_EDGES_SQL = _COMPARABLE_SQL + "SELECT * FROM city_edges"
+
+STATE_EDGES_SQL = _COMPARABLE_SQL + "SELECT * FROM state_edges"
+
+ROW_COUNTS_SQL = _COMPARABLE_SQL + """
+SELECT (SELECT count(*) FROM freight_history) AS ads,
+       (SELECT count(*) FROM comparable) AS comparable
+"""
+
+RUN_COUNTS_SQL = _COMPARABLE_SQL + """
+SELECT p.run_stamp, min(TRY_CAST(p.Ano AS INTEGER)) AS Ano, min(TRY_CAST(p.Mes AS INTEGER)) AS Mes,
+       min(TRY_CAST(p.Dia AS INTEGER)) AS Dia, count(*) AS ads,
+       count(c.ad_id) AS comparable
+FROM priced p LEFT JOIN comparable c ON c.ad_id = p.ad_id
+GROUP BY p.run_stamp
+"""
+
+_APPEARANCES = """
+appearances AS (
+  SELECT label, count(*) AS size FROM (
+    SELECT source AS label FROM {edges} UNION ALL SELECT target AS label FROM {edges})
+  GROUP BY label)
+"""
+
+STATE_DEMAND_SQL = (_COMPARABLE_SQL + ", " + _APPEARANCES.format(edges="state_edges") + """
+SELECT label, size, 'Arestas:' || size || ' ' || label AS title
+FROM appearances WHERE size > 4 ORDER BY size DESC, label
+""")
+
+CITY_DEMAND_SQL = (_COMPARABLE_SQL + ", " + _APPEARANCES.format(edges="city_edges") + """
+SELECT label, size, 'Arestas:' || size || ' ' || label AS title
+FROM appearances WHERE size > 4
+""")
+
+TOP_STATES_SQL = STATE_DEMAND_SQL.rstrip().rstrip(";") + " LIMIT 30"
+
+TOP_CITIES_SQL = CITY_DEMAND_SQL + " ORDER BY size DESC, label LIMIT 10"
+
+CITY_DISPLAY_VERTICES_SQL = (_COMPARABLE_SQL + ", " + _APPEARANCES.format(edges="city_edges") + """
+SELECT label, CASE WHEN size > 4 THEN size ELSE 10 END AS size,
+       CASE WHEN size > 4 THEN 'Arestas:' || size || ' ' || label END AS title
+FROM appearances
+""")
+
+ENDPOINT_UNION_SQL = _COMPARABLE_SQL + """
+SELECT ad_id, 'source' AS "end", source AS label FROM state_edges
+UNION ALL
+SELECT ad_id, 'target' AS "end", target AS label FROM state_edges
+"""
+
+CITY_DEGREES_SQL = _COMPARABLE_SQL + """
+SELECT label, sum(i) AS in_degree, sum(o) AS out_degree FROM (
+  SELECT source AS label, 0 AS i, 1 AS o FROM city_edges
+  UNION ALL SELECT target AS label, 1 AS i, 0 AS o FROM city_edges)
+GROUP BY label
+"""
+
+STATE_PAIR_COUNTS_SQL = _COMPARABLE_SQL + """
+SELECT source, target, count(*) AS ads FROM state_edges GROUP BY source, target
+"""
+
+COLLAPSE_STATE_EDGES_NUMBERS_SQL = _COMPARABLE_SQL + """
+SELECT source, target, arg_max(ad_id, ad_id) AS ad_id, arg_max(km, ad_id) AS km,
+       arg_max(preco, ad_id) AS preco, arg_max(preco_km, ad_id) AS preco_km, 1 AS weight
+FROM state_edges GROUP BY source, target
+"""
+
+DEMAND_BY_RUN_DAY_SQL = _COMPARABLE_SQL + """
+SELECT run_date, label, count(*) AS size FROM (
+  SELECT make_date(TRY_CAST(Ano AS INTEGER), TRY_CAST(Mes AS INTEGER), TRY_CAST(Dia AS INTEGER))
+         AS run_date, upper(UF_origem) AS label
+  FROM comparable WHERE UF_origem IS NOT NULL AND UF_Destino IS NOT NULL
+  UNION ALL
+  SELECT make_date(TRY_CAST(Ano AS INTEGER), TRY_CAST(Mes AS INTEGER), TRY_CAST(Dia AS INTEGER)),
+         upper(UF_Destino)
+  FROM comparable WHERE UF_origem IS NOT NULL AND UF_Destino IS NOT NULL)
+GROUP BY run_date, label
+"""
+
+PRICE_WHOLE_UNITS_SQL = _COMPARABLE_SQL + "SELECT ad_id, Preco, whole_reais AS preco FROM priced"
+
+PLACE_LABELS_SQL = """
+SELECT ad_id, upper(UF_origem || ' - ' || Origem) AS city_source,
+       upper(UF_Destino || ' - ' || Destino) AS city_target,
+       upper(UF_origem) AS state_source, upper(UF_Destino) AS state_target
+FROM freight_history
+"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM freight_history ORDER BY ad_id LIMIT 10"
