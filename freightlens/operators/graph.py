@@ -106,25 +106,27 @@ def strong_components(vertices: DataFrame, edges: DataFrame, src: str = "src", d
     active = _cut(vertices.select("id").distinct())
     e = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
              .where(F.col("src") != F.col("dst")).distinct())
+    remaining = active.count()
 
-    while active.count() > 0:
-        # (1) trim sources and sinks, a few passes per round
+    def restrict(edges_df: DataFrame, keep: DataFrame) -> DataFrame:
+        return _cut(edges_df.join(keep.withColumnRenamed("id", "src"), "src", "left_semi")
+                    .join(keep.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+
+    while remaining > 0:
+        # (1) trim vertices without in- or out-edges, a few passes per round
         for _ in range(3):
             step()
-            outs = e.select(F.col("src").alias("id")).distinct()
-            ins = e.select(F.col("dst").alias("id")).distinct()
-            keep = active.join(outs, "id", "left_semi").join(ins, "id", "left_semi")
-            keep = _cut(keep)
-            trimmed = active.join(keep, "id", "left_anti")
-            n_trimmed = trimmed.count()
-            if n_trimmed:
-                finish(_cut(trimmed.select("id", F.col("id").alias("component"))))
-            active = keep
-            e = _cut(e.join(active.withColumnRenamed("id", "src"), "src", "left_semi")
-                     .join(active.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-            if n_trimmed == 0:
+            keep = _cut(active
+                        .join(e.select(F.col("src").alias("id")), "id", "left_semi")
+                        .join(e.select(F.col("dst").alias("id")), "id", "left_semi"))
+            kept = keep.count()
+            if kept == remaining:
                 break
-        if active.count() == 0:
+            finish(active.join(keep, "id", "left_anti")
+                   .select("id", F.col("id").alias("component")))
+            active, remaining = keep, kept
+            e = restrict(e, active)
+        if remaining == 0:
             break
 
         # (2) forward minimum propagation
@@ -141,27 +143,31 @@ def strong_components(vertices: DataFrame, edges: DataFrame, src: str = "src", d
                 break
 
         # (3) backward confirmation inside each colour, from its root
-        colored = e.join(color.withColumnRenamed("id", "src").withColumnRenamed("c", "cs"), "src") \
-                   .join(color.withColumnRenamed("id", "dst").withColumnRenamed("c", "cd"), "dst") \
-                   .where(F.col("cs") == F.col("cd")).select("src", "dst")
-        colored = _cut(colored)
-        reached = _cut(color.where(F.col("id") == F.col("c")))
-        frontier = reached
+        inside = _cut(
+            e.join(color.withColumnRenamed("id", "src").withColumnRenamed("c", "cs"), "src")
+             .join(color.withColumnRenamed("id", "dst").withColumnRenamed("c", "cd"), "dst")
+             .where(F.col("cs") == F.col("cd")).select("src", "dst"))
+        frontier = _cut(color.where(F.col("id") == F.col("c")))
+        found = [frontier]
         while True:
             step()
-            nxt = (colored.join(frontier.select(F.col("id").alias("dst")), "dst")
-                   .select(F.col("src").alias("id")).distinct()
-                   .join(reached, "id", "left_anti")
-                   .join(color, "id"))
-            nxt = _cut(nxt)
+            reached = _union_all(found)
+            nxt = _cut(inside.join(frontier.select(F.col("id").alias("dst")), "dst")
+                       .select(F.col("src").alias("id")).distinct()
+                       .join(reached, "id", "left_anti")
+                       .join(color, "id"))
             if nxt.count() == 0:
                 break
-            reached = _cut(reached.unionByName(nxt))
+            found.append(nxt)
+            if len(found) >= 8:  # keep the union's plan small
+                found = [_cut(_union_all(found))]
             frontier = nxt
+        reached = _cut(_union_all(found))
+        n_reached = reached.count()
         finish(reached.select("id", F.col("c").alias("component")))
         active = _cut(active.join(reached, "id", "left_anti"))
-        e = _cut(e.join(active.withColumnRenamed("id", "src"), "src", "left_semi")
-                 .join(active.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+        remaining -= n_reached
+        e = restrict(e, active)
 
     if not done:
         return vertices.select("id", F.col("id").alias("component")).limit(0)
