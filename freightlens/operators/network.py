@@ -128,15 +128,19 @@ def collapse_edges(edges: DataFrame) -> DataFrame:
     """One edge per ordered pair; the ad with the greatest ``ad_id`` wins.
 
     Attributes are not summed or averaged. Weight is always 1 and the
-    price per km also comes as half-even 4-decimal text.
+    price per km also comes as half-even 4-decimal text. The winner's
+    distance and price are taken with ``max_by`` over primitive columns,
+    which keeps the aggregation hash-based with map-side partial results;
+    its price per km is recomputed from them.
     """
-    latest = F.max(F.struct("ad_id", "km", "preco", "preco_km")).alias("latest")
     return (edges
             .groupBy("source", "target")
-            .agg(latest)
-            .select("source", "target", "latest.ad_id", "latest.km", "latest.preco",
-                    "latest.preco_km",
-                    numbers.ratio_text("latest.preco_km").alias("preco_km_text"),
+            .agg(F.max("ad_id").alias("ad_id"),
+                 F.max_by("km", "ad_id").alias("km"),
+                 F.max_by("preco", "ad_id").alias("preco"))
+            .withColumn("preco_km", numbers.ratio("preco", "km"))
+            .select("source", "target", "ad_id", "km", "preco", "preco_km",
+                    numbers.ratio_text("preco_km").alias("preco_km_text"),
                     F.lit(1).alias("weight")))
 
 
