@@ -18,7 +18,6 @@ from freightlens.operators.normalize import freight_typed
 
 DEFAULT_THRESHOLD = 4
 DEFAULT_SIZE = 10
-EDGE_COLUMNS = ["ad_id", "source", "target", "km", "preco", "preco_km"]
 
 
 def priced(history: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def priced(history: DataFrame) -> DataFrame:
             .withColumn("preco_km", numbers.ratio("preco", "KM")))
 
 
-def comparable_condition(typed: DataFrame | None = None) -> Column:
+def comparable_condition() -> Column:
     """Known price per km, no toll, not priced per ton (NULL flags fail)."""
     return (F.col("preco_km").isNotNull()
             & F.coalesce(F.col("PED") == 0, F.lit(False))
