@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from freightlens.functions import numbers, places
 from freightlens.operators.normalize import freight_typed
@@ -41,11 +42,52 @@ def _prefilter(history: DataFrame) -> DataFrame:
 
 
 def comparable_ads(history: DataFrame) -> DataFrame:
-    """History rows that enter the networks, typed, with price and price per km."""
-    return (priced(_prefilter(history))
+    """History rows that enter the networks, typed, with price and price per km.
+
+    ``Preco`` is the price text as stored, ``preco_reais`` the whole reais in it.
+    """
+    with_text = _prefilter(history).withColumn("price_text", F.col("Preco"))
+    return (priced(with_text)
             .where(comparable_condition())
             .select("ad_id", "run_stamp", "UF_Destino", "UF_origem", "Origem", "Destino",
-                    "KM", "Preco", "preco", "preco_km"))
+                    "KM", F.col("price_text").alias("Preco"), F.col("preco").alias("preco_reais"),
+                    "preco_km"))
+
+
+def city_price_per_km_by_pair(edges: DataFrame) -> DataFrame:
+    """Quartiles of the price per km for each ordered pair of places, for route pricing.
+
+    Exact, interpolated between neighbouring values; tasks send on counts of distinct
+    values, not rows.
+    """
+    quartiles = F.percentile("preco_km", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return (edges.groupBy("source", "target")
+            .agg(F.count(F.lit(1)).alias("ads"), quartiles.alias("q"))
+            .select("source", "target", "ads", F.col("q")[0].alias("p25_preco_km"),
+                    F.col("q")[1].alias("median_preco_km"), F.col("q")[2].alias("p75_preco_km")))
+
+
+def run_churn(history: DataFrame) -> DataFrame:
+    """Per run: its distinct ads, those in no earlier run, and the previous run's that are gone.
+
+    Rows are the same ad if their places (whatever the case), distance, goods, cargo type and
+    vehicles agree; price and flags may change.
+    """
+    runs = history.select("run_stamp").distinct().withColumn(
+        "run", F.row_number().over(Window.orderBy("run_stamp")))  # one row per run
+    same = [*[F.upper(c).alias(c) for c in ("UF_origem", "Origem", "UF_Destino", "Destino")],
+            numbers.whole_int("KM").alias("KM"), "Produto", "Especie", "Veiculo_1", "Veiculo_2"]
+    ads = (history.select("run_stamp", *same).distinct()
+           .join(F.broadcast(runs), "run_stamp"))
+    seen = Window.partitionBy(*[c for c in ads.columns if c not in ("run_stamp", "run")]).orderBy("run")
+    counts = (ads.select("run_stamp", "run", F.row_number().over(seen).alias("time"),
+                         F.lead("run").over(seen).alias("next"))
+              .groupBy("run_stamp", "run")
+              .agg(F.count(F.lit(1)).alias("ads"), F.count_if(F.col("time") == 1).alias("new_ads"),
+                   F.count_if(F.col("next").isNull() | (F.col("next") > F.col("run") + 1)).alias("left")))
+    before = counts.select((F.col("run") + 1).alias("run"), F.col("left").alias("gone"))
+    return counts.join(before, "run", "left").select(
+        "run_stamp", "ads", "new_ads", F.coalesce("gone", F.lit(0).cast("bigint")).alias("gone_ads"))
 
 
 def route_edges(history: DataFrame, level: str = "city", keep: list[str] | None = None) -> DataFrame:

@@ -60,10 +60,12 @@ def freight_typed(history: DataFrame) -> DataFrame:
     ``KM`` keeps whole numbers (``'1234.0'`` gives 1234), flags and date parts
     become ints, vehicle names lose their surrounding quote marks. Columns
     that are not part of the history (derived by the caller) pass through.
+    A history without run names stays without them.
     """
     extras = [c for c in history.columns if c not in _HISTORY_COLUMNS]
     return history.select(
-        "ad_id", "run_stamp", "UF_Destino", "UF_origem", "Origem", "Destino",
+        *[c for c in ("ad_id", "run_stamp") if c in history.columns],
+        "UF_Destino", "UF_origem", "Origem", "Destino",
         numbers.whole_int("KM").alias("KM"),
         numbers.int_or_null("PED").alias("PED"),
         numbers.int_or_null("Pton").alias("Pton"),

@@ -50,9 +50,15 @@ def route_fact(routes: DataFrame) -> DataFrame:
 
 def register_views(routes: DataFrame, fact_view: str = FACT_VIEW,
                    dimension_view: str = DIMENSION_VIEW) -> None:
-    """Name the fact and the dimension so that SQL can query them."""
+    """Name the fact and the dimension so that SQL can query them.
+
+    The dimension is computed first. Joins are then planned with its measured size, and
+    as long as it is small the fact isn't shuffled on its few keys.
+    """
     route_fact(routes).createOrReplaceTempView(fact_view)
-    state_dimension(routes).createOrReplaceTempView(dimension_view)
+    dimension = state_dimension(routes).persist()
+    dimension.count()
+    dimension.createOrReplaceTempView(dimension_view)
 
 
 # Star join of the fact to the dimension at both ends; the ratio is not rounded.
@@ -167,17 +173,18 @@ def strong_components(routes: DataFrame, max_rounds: int = graph.DEFAULT_MAX_ROU
             .select("UF", "keys", "component"))
 
 
-# Per-state metrics from the named star schema: in- and out-degrees over the
-# star-joined routes, labelled back to codes through the dimension.
+# Per-state metrics from the named star schema: routes are counted per pair of
+# keys before the joins, which then see one row for each pair.
 GRAPH_METRICS_SQL = """
-WITH star AS (
-  SELECT f.key_ori AS src, f.key_dst AS dst
-  FROM {fact} f
-  JOIN {dimension} o ON f.key_ori = o.keys
-  JOIN {dimension} d ON f.key_dst = d.keys
+WITH pairs AS (SELECT key_ori, key_dst, count(*) AS n FROM {fact} GROUP BY key_ori, key_dst),
+star AS (
+  SELECT p.key_ori AS src, p.key_dst AS dst, p.n
+  FROM pairs p
+  JOIN {dimension} o ON p.key_ori = o.keys
+  JOIN {dimension} d ON p.key_dst = d.keys
 ),
-ins AS (SELECT dst AS id, count(*) AS Recebe FROM star GROUP BY dst),
-outs AS (SELECT src AS id, count(*) AS Destina FROM star GROUP BY src)
+ins AS (SELECT dst AS id, sum(n) AS Recebe FROM star GROUP BY dst),
+outs AS (SELECT src AS id, sum(n) AS Destina FROM star GROUP BY src)
 SELECT dim.UF, dim.keys, dim.count,
        coalesce(ins.Recebe, 0) AS Recebe,
        coalesce(outs.Destina, 0) AS Destina

@@ -50,7 +50,8 @@ def split_location_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_distance_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir).select("ad_id", "km", text.parse_distance("km").alias("KM"))
+    return _raw(spark, data_dir).select(
+        "ad_id", F.col("km").alias("km_text"), text.parse_distance("km").alias("KM"))
 
 
 def toll_flag_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def listing_page_plan_query(spark: SparkSession, data_dir: str, n: int = DEFAULT
 def linked_ad_extract_query(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
     """Ads reached by following listing links to the fetched ad pages at those URLs."""
     work = new_work_dir(spark, "linked-extract")
-    parsed = _parsed_ad_pages(spark, data_dir)
+    parsed = _parsed_ad_pages(spark, data_dir).checkpoint()  # for the rejects and the join
     extraction.rejects(parsed).write.parquet(f"{work}/rejects")
     ads = (parsed.where(F.col("has_route"))
            .select("url", F.col("page_id").alias("ad_page_id"), "destino", "origem", "km",

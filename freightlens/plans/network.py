@@ -33,7 +33,7 @@ def freight_typed_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_whole_units_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole reais of every history price text."""
     return _history(spark, data_dir).select(
-        "ad_id", "Preco", numbers.price_whole_units("Preco").alias("preco"))
+        "ad_id", "Preco", numbers.price_whole_units("Preco").alias("preco_reais"))
 
 
 def price_per_km_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +215,14 @@ def approx_distinct_routes_query(spark: SparkSession, data_dir: str) -> DataFram
     })
 
 
+def city_price_per_km_by_pair_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.city_price_per_km_by_pair(city_edges_query(spark, data_dir))
+
+
+def run_churn_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.run_churn(read_table(spark, data_dir, "freight_history"))
+
+
 # --- reference SQL (DuckDB dialect) for tests of the jobs above ------------------
 # The history's text columns read the way the jobs read them: whole reais before
 # the last comma, whole-number distance, integer flags.
@@ -328,7 +336,7 @@ SELECT run_date, label, count(*) AS size FROM (
 GROUP BY run_date, label
 """
 
-PRICE_WHOLE_UNITS_SQL = _COMPARABLE_SQL + "SELECT ad_id, Preco, whole_reais AS preco FROM priced"
+PRICE_WHOLE_UNITS_SQL = _COMPARABLE_SQL + "SELECT ad_id, Preco, whole_reais AS preco_reais FROM priced"
 
 PLACE_LABELS_SQL = """
 SELECT ad_id, upper(UF_origem || ' - ' || Origem) AS city_source,

@@ -70,16 +70,3 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
-
-
-def spread(df):
-    """Round-robin an under-partitioned input over the cluster's cores.
-
-    CPU-heavy per-row work (HTML parsing, model fitting) runs one task per
-    partition. A large input already has many splits and is returned as
-    is; a small one read from a few files is spread with a cheap shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

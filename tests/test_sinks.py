@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
+from freightlens.operators import network
 from freightlens.plans import etl
 from freightlens.session import new_work_dir
 from freightlens.sources import export, snapshots, staging
-from freightlens.sources.tables import FREIGHT_HISTORY, RAW_ADS
+from freightlens.sources.tables import FREIGHT_COLUMNS, FREIGHT_HISTORY, RAW_ADS
 
 # Made-up raw ads with the awkward values a staging file must keep.
 ODD_RAW = [
@@ -53,12 +56,31 @@ def test_run_files_round_trip(spark):
     ]
     history = spark.createDataFrame(rows, FREIGHT_HISTORY)
     root = new_work_dir(spark, "run-files-test")
-    snapshots.write_run_files(history, root)
+    (history.select(F.lit("0").alias(snapshots.INDEX_COLUMN), *FREIGHT_COLUMNS, "ad_id", "run_stamp")
+     .write.partitionBy("run_stamp").options(**snapshots.CSV_WRITE).csv(root))
     back = snapshots.read_run_files(spark, root)
     assert back.columns == FREIGHT_HISTORY.fieldNames()
     assert sorted(map(list, back.collect())) == sorted(rows)
 
 
+def test_original_history_file_loads_with_repeatable_ids(spark, tmp_path):
+    # Made-up rows with a repeated index, quoted marks and a line break inside a value.
+    file = tmp_path / "fretes.csv"
+    file.write_text(
+        ";" + ";".join(FREIGHT_COLUMNS) + "\n"
+        "0;BA;SP;Santos;Salvador;1900;0;0; 4.800,00;Café;-;'Truck';;2021;2;1\n"
+        "1;ba;SP;Santos;Salvador;1900;0;0; 5.000,00;\"a;b\nc \"\"d\"\"\";-;'Truck';;2021;2;1\n"
+        "0;RJ;SP;Santos;Niterói;500;0;0;;-;-;;;2021;2;2\n", encoding="utf-8")
+    loaded = snapshots.read_history_file(spark, str(file))
+    rows = loaded.orderBy("ad_id").collect()
+    assert [r.ad_id for r in rows] == [0, 1, 2] == [r.ad_id for r in loaded.collect()]
+    assert [r.Preco for r in rows] == [" 4.800,00", " 5.000,00", None]
+    assert rows[1].Produto == 'a;b\nc "d"' and rows[0].Veiculo_2 is None
+    edges = network.route_edges(loaded).collect()
+    assert [(e.source, e.target) for e in edges] == [("SP - SANTOS", "BA - SALVADOR")] * 2
+    assert network.collapse_edges(network.route_edges(loaded)).first().preco == 5000
+
+
 def test_graph_records_are_json(spark):
     nodes = spark.createDataFrame([("SP", 12, "Arestas:12 SP"), ("AC", 10, None)],
                                   "label string, size bigint, title string")
