@@ -12,6 +12,7 @@ numbers of tokens.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -68,7 +69,7 @@ def _encoder(ranks_file: bytes) -> WordTable:
     def encode(word: str) -> bytes:
         ids = (encoding.encode(word, allowed_special="all") if END_OF_TEXT in word
                else encoding.encode_ordinary(word))
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return array("I", ids).tobytes()
 
     return WordTable(lambda words: map(encode, words))
 
