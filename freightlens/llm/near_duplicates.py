@@ -53,7 +53,7 @@ def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, label: int
 def _word_hashes() -> WordTable:
     from xxhash import xxh64_intdigest
 
-    return WordTable(lambda words: map(xxh64_intdigest, words))
+    return WordTable(lambda words: map(xxh64_intdigest, words), limit=400_000)
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:

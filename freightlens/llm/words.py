@@ -33,7 +33,7 @@ class WordTable:
     bounded; results don't depend on that.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 1_200_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 800_000):
         self._compute, self._limit, self._table = compute, limit, {}
 
     def __call__(self, words: list[str]) -> list:
