@@ -22,10 +22,12 @@ MIN_WORDS = 50
 #: Percent of words in repeated three-word windows.
 MAX_REPEATED = 50
 
-#: A source has an estimate of its own if it has this share of the texts, and so many at least.
-#: Other sources are pooled by language. There are never more than a few times 1 / GROUP_SHARE groups.
-GROUP_SHARE = 1e-4
+#: So many texts are enough for an estimate, whatever the size of the whole input.
 GROUP_ROWS = 50
+#: A table of up to so many groups is sent to every task. The texts are joined to a larger one in
+#: so many parts for each group, so that a large group isn't left to one task.
+SENT_GROUPS = 100_000
+PARTS = 32
 #: Rounds of re-estimating from the half of the texts that is closest to the last estimate.
 ROUNDS = 3
 #: What the chi-square distribution of 3 degrees of freedom exceeds once in a million, and its median.
@@ -117,7 +119,15 @@ def _factored(clouds: DataFrame) -> DataFrame:
                          *[f[i, j].alias(f"f{i}{j}") for i, j in _PAIRS])
 
 
-def estimate_clouds(points: DataFrame) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, n_groups: int, how: str = "inner") -> DataFrame:
+    """Join what ``groups`` has for each row's ``group``. Rows have a ``part`` from 0 to ``PARTS`` - 1."""
+    if n_groups <= SENT_GROUPS:
+        return rows.join(F.broadcast(groups), "group", how)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<long>"))
+    return rows.join(groups.withColumn("part", parts), ["group", "part"], how)
+
+
+def estimate_clouds(points: DataFrame, n_groups: int) -> DataFrame:
     """Centre and spread of each ``group`` of points by the minimum covariance determinant.
 
     Starts from quartiles and re-estimates from the closest half of the points ``ROUNDS``
@@ -132,14 +142,14 @@ def estimate_clouds(points: DataFrame) -> DataFrame:
           .alias(f"c{i}{j}") for i, j in _PAIRS])).checkpoint()
     middle = F.percentile_approx("d", 0.5, 1000).alias("middle")
     for _ in range(ROUNDS):
-        measured = points.join(F.broadcast(clouds), "group").withColumn("d", _squared_distance())
+        measured = _with_group(points, clouds, n_groups).withColumn("d", _squared_distance())
         half = measured.groupBy("group").agg(middle)
-        closest = measured.join(F.broadcast(half), "group").where("d <= middle")
+        closest = _with_group(measured, half, n_groups).where("d <= middle")
         clouds = _factored(closest.groupBy("group").agg(
             *[F.avg(f"x{i}").alias(f"m{i}") for i in _SIZE],
             *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in _PAIRS])).checkpoint()
     # The closest half is narrower than the whole. Its median distance tells by how much.
-    half = (points.join(F.broadcast(clouds), "group").withColumn("d", _squared_distance())
+    half = (_with_group(points, clouds, n_groups).withColumn("d", _squared_distance())
             .groupBy("group").agg(middle))
     return clouds.join(half, "group").withColumn(
         "scale", F.greatest(F.col("middle") / MEDIAN, F.lit(1.0))).drop("middle").checkpoint()
@@ -151,7 +161,9 @@ def with_verdicts(counted: DataFrame, statistics: str = "statistics", lang: str
 
     A text fails the base rules with fewer than ``MIN_WORDS`` words or more than
     ``MAX_REPEATED`` percent of them in repeated windows. Of the others, those are kept
-    whose squared distance from their group's centre is at most ``FARTHEST``. A null
+    whose squared distance from their group's centre is at most ``FARTHEST``. The group is
+    the texts of the same language and source, or all of the language if the source has fewer than
+    ``GROUP_ROWS``. Where the language has fewer as well, the base rules alone decide. A null
     language or source is one of its own. Repeated rows count and are judged
     alike. All rows and other columns stay; columns named like the added ones are replaced.
     The input is written to the checkpoint folder once, so leave out what isn't needed.
@@ -160,30 +172,31 @@ def with_verdicts(counted: DataFrame, statistics: str = "statistics", lang: str
     s = F.struct(*[F.col(statistics)[c].alias(c) for c in
                    ("n_words", "word_chars", "n_symbols", "n_repeat_words")])
     failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED * s["n_words"])
-    kinds = [F.to_json(F.array(F.col(lang).cast("string"), F.col(source).cast("string"))),
-             F.to_json(F.array(F.col(lang).cast("string")))]
+    language, kind = [F.to_json(F.array(*[F.col(c).cast("string") for c in names]))
+                      for names in ([lang], [lang, source])]
     rows = counted.select(
         F.struct(*counted.columns).alias("row"), failed.alias("failed"),
-        *[k.alias(f"kind{i}") for i, k in enumerate(kinds)],
+        language.alias("language"), kind.alias("kind"),
+        (F.monotonically_increasing_id() % PARTS).alias("part"),
         *[F.when(~failed, feature(s)).alias(f"x{i}")
           for i, (feature, _) in enumerate(FEATURES.values())]).checkpoint()
 
     points = rows.where(~F.col("failed")).drop("row", "failed")
-    sizes = points.groupBy("kind0", "kind1").agg(F.count("*").alias("n"))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    enough = F.col("n") >= max(GROUP_ROWS, GROUP_SHARE * total)
-    own = sizes.where(enough).select("kind0", F.col("kind0").alias("own"))
-    pooled = (sizes.where(~enough).groupBy("kind1").agg(F.sum("n").alias("n")).where(enough)
-              .select("kind1", F.col("kind1").alias("pooled")))
-
-    def grouped(df: DataFrame) -> DataFrame:
-        return (df.join(F.broadcast(own), "kind0", "left").join(F.broadcast(pooled), "kind1", "left")
-                .withColumn("group", F.coalesce("own", "pooled", F.lit("")))
-                .drop("own", "pooled", "kind0", "kind1"))
-
-    clouds = estimate_clouds(grouped(points))
+    sizes = points.groupBy("language", "kind").agg(F.count("*").alias("n")).checkpoint()
+    own = sizes.where(F.col("n") >= GROUP_ROWS).select(F.col("kind").alias("group"))
+    whole = (sizes.groupBy("language").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+             .where((F.col("n") >= GROUP_ROWS) & (F.col("least") < GROUP_ROWS))
+             .select(F.col("language").alias("group")))
+    groups = own.union(whole)
+    n_groups = groups.count()
+    members = points.withColumn("group", F.explode(F.array("kind", "language"))).drop("kind", "language")
+    clouds = estimate_clouds(_with_group(members, groups, n_groups).checkpoint(), n_groups)
+
     kept = ~F.col("failed") & F.coalesce(_squared_distance() / F.col("scale") <= FARTHEST, F.lit(True))
     columns = [c for c in counted.columns if c.lower() not in ("base_failed", "kept")]
-    return (grouped(rows).join(F.broadcast(clouds), "group", "left")
+    grouped = (_with_group(rows.withColumn("group", F.col("kind")), own.withColumn("own", F.lit(True)),
+                           n_groups, "left")
+               .withColumn("group", F.when(F.col("own"), F.col("kind")).otherwise(F.col("language"))))
+    return (_with_group(grouped, clouds, n_groups, "left")
             .select(*[F.col("row")[c].alias(c) for c in columns],
                     F.col("failed").alias("base_failed"), kept.alias("kept")))

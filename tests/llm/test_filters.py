@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.llm.license_rules import with_licenses
@@ -96,6 +97,21 @@ def test_quality(spark):
         assert r.kept == (5 <= r.doc_id < 155)
 
 
+@pytest.mark.parametrize("sent_groups", [100_000, 0])
+def test_quality_of_small_groups_in_a_large_input(spark, monkeypatch, sent_groups):
+    monkeypatch.setattr("freightlens.llm.quality.SENT_GROUPS", sent_groups)
+    # Made-up counts: language, source, texts, characters a word. Words of "long" and "ja" are
+    # ordinary for their kind only; those of the last source are unlike the rest of its language.
+    kinds = [("en", "large", 600_000, 5), ("en", "a", 55, 5), ("en", "b", 55, 5), ("en", "long", 55, 12),
+             ("ja", "a", 20, 30), ("fi", "a", 40, 7), ("en", "junk", 5, 40)]
+    docs = spark.createDataFrame(kinds, "lang string, source string, n int, chars int").select(
+        "lang", "source", F.explode(F.sequence(F.lit(1), "n")).alias("i"), "chars").select(
+        "lang", "source", F.struct(F.lit(100).alias("n_words"), (100 * F.col("chars") + F.col("i") % 20).alias(
+            "word_chars"), F.lit(0).alias("n_symbols"), F.lit(0).alias("n_repeat_words")).alias("statistics"))
+    found = with_verdicts(docs).groupBy("lang", "source").agg(F.count("*"), F.count_if("kept")).collect()
+    assert sorted(map(tuple, found)) == sorted((k, s, n, 0 if s == "junk" else n) for k, s, n, _ in kinds)
+
+
 def test_personal_data(spark):
     # Made-up addresses, numbers and keys.
     texts = ["a@b.com_x@y.org", "a@b a@b.c@d.e.f", "1.2.3.4.5 999.1.1.1 001.002.003.0004", None, "",
