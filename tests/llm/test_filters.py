@@ -162,3 +162,44 @@ def test_licenses(spark):
     assert [r.licenses for r in rows] == [
         [], [], [], ["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["CC-BY-NC-4.0", "all-rights-reserved"], ["MIT"]]
     assert [r.license_use for r in rows][3:7] == ["permissive", "permissive", "permissive", "restricted"]
+
+
+def test_licenses_of_source_headers(spark):
+    # Made-up headers with the usual wording of the licences.
+    mit = ["Copyright (c) 2020 Jane Doe", "", "Permission is hereby granted, free of charge, to any person obtaining a copy",
+           "of this software and associated documentation files (the \"Software\"), to deal", "in the Software without "
+           "restriction, including without limitation the rights", "to use, copy, modify, merge, publish, distribute, "
+           "sublicense, and/or sell", "copies of the Software, and to permit persons to whom the Software is",
+           "furnished to do so, subject to the following conditions:", "", "The above copyright notice and this permission "
+           "notice shall be included in all", "copies or substantial portions of the Software."]
+    bsd = ["Copyright 2020 Jane Doe", "Redistribution and use in source and binary forms, with or without",
+           "modification, are permitted provided that the following conditions are met:", "", "3. Neither the name of Doe Inc. "
+           "nor the names of its", "contributors may be used to endorse or promote products derived from this",
+           "software without specific prior written permission."]
+    gnu = ["This program is free software; you can redistribute it and/or modify", "it under the terms of the GNU {}General "
+           "Public License as published by", "the Free Software Foundation; either version {} of the License, or",
+           "(at your option) any later version."]
+
+    def header(lines, mark, *values):
+        return "\n".join(f"{mark} {x}".rstrip() for x in lines).format(*values)
+
+    cases = [
+        ("/*\n" + header(mit, " *") + "\n */\nint x;", ["MIT"]), (header(mit, "#"), ["MIT"]),
+        ("/*\n" + header(bsd, " *") + "\n */", ["BSD-3-Clause"]), (header(bsd[:3], "//"), ["BSD-2-Clause"]),
+        (header(gnu, " *", "", 2), ["GPL-2.0"]), (header(gnu, "#", "", 3), ["GPL-3.0"]),
+        (header(gnu, "#", "Lesser ", "2.1"), ["LGPL-2.1"]), (header(gnu, "REM", "Affero ", 3), ["AGPL-3.0"]),
+        (" ".join(mit[-2:]), ["MIT"]), ("This software is released under the MIT License", ["MIT"]),
+        ("// SPDX-License-Identifier: MIT\n// Copyright Jane Doe", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)\nx = 1", ["BSD-3-Clause", "GPL-2.0"]),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]), ("SPDX-License-Identifier: ISC", ["ISC"]),
+        ("Dual licensed under the MIT license and the Apache License 2.0.", ["MIT", "Apache-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is "
+         "hereby granted, provided that", ["ISC"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Released under CC0 1.0.", ["CC0-1.0"]), ("It is not released under the MIT License.", []),
+        ("We went under the bridge, and the MIT license is short.", []),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in with_licenses(docs).collect()}
+    assert {t: (found[i], w) for i, (t, w) in enumerate(cases) if found[i] != w} == {}
