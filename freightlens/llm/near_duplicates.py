@@ -1,11 +1,10 @@
-"""Texts that share most of their word sequences, found by a forest of MinHash prefixes.
-
-A text is the set of its five-word shingles. Each tree of the forest labels a text with
-a sequence of minimum hashes; texts with a common prefix stand together in the sorted labels.
-The longer the prefix, the fewer pairs meet by chance, but the more similar ones are missed. So
-prefixes are shortened, from the full label on, until pairs at the threshold are found with the
-target recall. Texts that meet in any tree are brought together, and the Jaccard similarity of
-their whole shingle sets decides.
+"""Texts that share most of their word sequences, found by bands of MinHash values.
+
+A text is the set of its five-word shingles. Each tree labels a text with a sequence of minimum
+hashes, of which a prefix of fixed length is used. The longer it is, the fewer pairs meet by
+chance, but the more similar ones are missed. So it is the longest that finds pairs at the
+threshold with the target recall. Texts with an equal prefix in any tree are brought together, and
+the Jaccard similarity of their whole shingle sets decides.
 
 Texts of equal sets are folded into one first, so large groups of copies cost no more than
 one text; their number only adds to the counts.
