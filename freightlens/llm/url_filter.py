@@ -15,8 +15,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.session import checkpoint_root
+
 #: At most about so many labelled addresses train the model.
 TRAINING_ROWS = 20_000
+#: A table of up to so many suffixes is sent to every task.
+SENT_SUFFIXES = 100_000
 #: Addresses of a suffix that weigh as much as the share over all suffixes.
 SUFFIX_PRIOR = 20
 
@@ -94,7 +98,8 @@ def classify_urls(pages: DataFrame, rules: list[Rule], url: str = "url",
 
     The longest rule that fits gives the verdict; where none does, ``rule``
     is null and the trees decide. They learn from the addresses that the rules
-    label: from an even sample of about ``training_rows`` where there are more. If
+    label: from an even sample of about ``training_rows`` where there are more. How often a suffix is
+    blocked is counted over all of them. If
     the labelled addresses all have one verdict, the others get the same; without
     any, they are allowed. A null address, or one without ``://``, has an empty host
     and path and is judged by the model as well. Repeated rows stay. Other
@@ -111,39 +116,41 @@ def classify_urls(pages: DataFrame, rules: list[Rule], url: str = "url",
 
     labelled = (pages.where("rule is not null")
                 .withColumn("label", F.col("rule").isin(blocking).cast("double")))
-    n, blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    checkpoint_root(pages.sparkSession)
+    counts = labelled.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).checkpoint()
+    n, blocked, n_suffixes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0)),
+                                        F.count("*")).first()
     if blocked in (0, n):
         judged = pages.withColumn("prediction", F.lit(float(n > 0 and blocked == n)))
     else:
         steps = 1 << 30
         share = min(steps, steps * training_rows // n)
         sample = labelled.where(F.pmod(F.xxhash64("address", "page"), F.lit(steps)) < share)
-        judged = _trained(sample.drop("page"), blocked / n).transform(pages)
+        overall = blocked / n
+        suffixes = counts.select("suffix", (
+            (F.col("blocked") + SUFFIX_PRIOR * overall) / (F.col("n") + SUFFIX_PRIOR)).alias("suffix_blocked"))
+        if n_suffixes <= SENT_SUFFIXES:
+            suffixes = F.broadcast(suffixes)
+        judged = _trained(sample.drop("page"), suffixes, overall).transform(pages)
     verdict = F.when(F.col("rule").isin(blocking), "block").when(
         F.col("rule").isNotNull() | (F.col("prediction") == 0), "allow").otherwise("block")
     return judged.select(*kept, "host", "path", "rule", verdict.alias("verdict"))
 
 
 class _UrlModel:
-    """The trees, and the share of blocked addresses by suffix in their training rows."""
+    """The trees, and the share of blocked addresses by suffix."""
 
     def __init__(self, suffixes: DataFrame, overall: float, trees: PipelineModel):
         self.suffixes, self.overall, self.trees = suffixes, overall, trees
 
     def transform(self, pages: DataFrame) -> DataFrame:
-        # no more suffixes than training rows, so they can go to every task
-        known = pages.join(F.broadcast(self.suffixes), "suffix", "left")
+        known = pages.join(self.suffixes, "suffix", "left")
         return self.trees.transform(known.fillna(self.overall, ["suffix_blocked"]))
 
 
-def _trained(sample: DataFrame, overall: float) -> _UrlModel:
-    from freightlens.session import checkpoint_root
-
-    checkpoint_root(sample.sparkSession)
+def _trained(sample: DataFrame, suffixes: DataFrame, overall: float) -> _UrlModel:
     sample = sample.select("suffix", "label", *FEATURES[:-1]).checkpoint()
-    suffixes = sample.groupBy("suffix").agg(
-        ((F.sum("label") + SUFFIX_PRIOR * overall) / (F.count("*") + SUFFIX_PRIOR)).alias("suffix_blocked"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    rows = assembler.transform(sample.join(F.broadcast(suffixes), "suffix"))
+    rows = assembler.transform(sample.join(suffixes, "suffix"))
     trees = GBTClassifier(maxIter=20, maxDepth=4, seed=7, labelCol="label").fit(rows)
     return _UrlModel(suffixes, overall, PipelineModel([assembler, trees]))

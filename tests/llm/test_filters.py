@@ -97,6 +97,17 @@ def test_quality(spark):
         assert r.kept == (5 <= r.doc_id < 155)
 
 
+def test_rare_suffixes_count_beyond_the_training_sample(spark):
+    # Made-up: every other suffix is blocked, and nothing else tells the addresses apart.
+    suffixes = [a + b for a in "bcdfghjk" for b in "aeiouyzw"]
+    rules = "\n".join(f"{'block' if i % 2 else 'allow'} {s}/r/" for i, s in enumerate(suffixes))
+    rows = [(f"http://site.{s}/{path}/", i % 2) for i, s in enumerate(suffixes) for path in "r" * 20 + "q"]
+    judged = classify_urls(spark.createDataFrame(rows, "url string, bad int").withColumn(
+        "page_id", F.monotonically_increasing_id()), parse_rules(rules), training_rows=64)
+    held = judged.where("rule is null").collect()
+    assert len(held) == 64 and all((r.verdict == "block") == r.bad for r in held)
+
+
 @pytest.mark.parametrize("sent_groups", [100_000, 0])
 def test_quality_of_small_groups_in_a_large_input(spark, monkeypatch, sent_groups):
     monkeypatch.setattr("freightlens.llm.quality.SENT_GROUPS", sent_groups)
