@@ -40,10 +40,8 @@ def splits_at_words(model: bytes) -> bool:
             and p.normalize(probe).replace(MARKER, " ") == " " + probe)
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes, by_word: bool):
-    p = _processor(model)
-
+def _word_segmenter(p):
+    """A function of words that start with a space or newline: their ids as bytes."""
     def of_words(words: list[str]):
         # A space that starts a word is the one that the library puts before any text.
         # Before a newline it stays a piece of its own, which is dropped.
@@ -51,7 +49,13 @@ def _encoder(model: bytes, by_word: bool):
         return (np.array(x if w[0] == " " else x[1:], "<u4").tobytes()
                 for w, x in zip(words, ids, strict=True))
 
-    table = WordTable(of_words)
+    return of_words
+
+
+@lru_cache(maxsize=2)
+def _encoder(model: bytes, by_word: bool):
+    p = _processor(model)
+    table = WordTable(_word_segmenter(p))
 
     def encode(text: str) -> bytes:
         if not text:
@@ -65,6 +69,49 @@ def _encoder(model: bytes, by_word: bool):
     return encode
 
 
+@lru_cache(maxsize=2)
+def _round_trip(model: bytes, by_word: bool):
+    """A function of a text: its ids as bytes and the text that they decode to."""
+    p = _processor(model)
+    encode = _encoder(model, by_word)
+    if not by_word:
+        def whole(text: str) -> tuple[bytes, str]:
+            ids = encode(text)
+            return ids, p.decode(np.frombuffer(ids, "<u4").tolist())
+        return whole
+
+    start, end = (np.uint32(i).tobytes() for i in (p.bos_id(), p.eos_id()))
+    letter = p.piece_to_id("a")  # before a word, it keeps the word's own marker from being dropped
+    segmented = WordTable(_word_segmenter(p), limit=500_000)
+    joined = WordTable(lambda parts: (t[1:] for t in p.decode(
+        [[letter, *np.frombuffer(x, "<u4").tolist()] for x in parts])), limit=500_000)
+
+    def words(text: str) -> tuple[bytes, str]:
+        if not text:
+            return start + end, ""
+        parts = segmented(cut_words(" " + text.replace(MARKER, " ")))
+        return start + b"".join(parts) + end, "".join(joined(parts))[1:]
+
+    return words
+
+
+def encode_and_decode(text: str | Column, model_file: str) -> Column:
+    """``ids`` of each whole text, as :func:`encode_pieces` returns them, and ``decoded``, their text.
+
+    Both come from one pass over the text: each distinct word is segmented once and its ids are decoded once.
+    """
+    ship_package(SparkSession.active())
+    model = Path(model_file).read_bytes()
+    by_word = splits_at_words(model)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        convert = _round_trip(model, by_word)
+        return pd.DataFrame([convert(t) for t in texts], columns=["ids", "decoded"], dtype=object)
+
+    return both(text)
+
+
 def encode_pieces(text: str | Column, model_file: str) -> Column:
     """Ids of each whole text with begin and end id, as little-endian 32-bit integers.
 

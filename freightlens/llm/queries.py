@@ -15,7 +15,7 @@ from freightlens.llm.license_rules import with_licenses
 from freightlens.llm.near_duplicates import near_duplicates
 from freightlens.llm.packing import pack_documents
 from freightlens.llm.personal_data import KINDS, candidate_spans, span_list, with_personal_data
-from freightlens.llm.pieces import decode_pieces, encode_pieces
+from freightlens.llm.pieces import encode_and_decode
 from freightlens.llm.quality import text_statistics, with_verdicts
 from freightlens.llm.repeated_passages import without_repeated_passages
 from freightlens.llm.token_counts import with_token_counts
@@ -68,12 +68,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of every document's piece ids and of the text that they decode to."""
     model = _tokenizer("piece_bpe_32k.model")
-    encoded = _table(spark, data_dir, "documents").select(
-        "doc_id", encode_pieces("text", model).alias("ids"))
-    return encoded.select(
+    pieces = _table(spark, data_dir, "documents").select(
+        "doc_id", encode_and_decode("text", model).alias("pieces")).select("doc_id", "pieces.*")
+    return pieces.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens.llm.packing import Piece, pack_documents, pack_windows
-from freightlens.llm.pieces import decode_pieces, encode_pieces
+from freightlens.llm.pieces import decode_pieces, encode_and_decode, encode_pieces
 from freightlens.llm.token_counts import with_token_counts
 from freightlens.llm.words import WordTable, cut_words
 
@@ -55,8 +55,10 @@ def test_pieces_equal_the_library(docs):
     model = file("piece_bpe_32k.model")
     whole = SentencePieceProcessor(model_file=model)
     rows = (docs.withColumn("ids", encode_pieces("text", model))
-            .withColumn("decoded", decode_pieces("ids", model)).collect())
+            .withColumn("decoded", decode_pieces("ids", model))
+            .withColumn("both", encode_and_decode("text", model)).collect())
     for r in rows:
+        assert (r.both.ids, r.both.decoded) == (r.ids, r.decoded)
         ids = whole.encode(r.text or "", add_bos=True, add_eos=True)
         assert list(struct.unpack(f"<{len(r.ids) // 4}I", r.ids)) == ids
         assert r.decoded == whole.decode(ids)
