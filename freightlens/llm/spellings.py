@@ -3,8 +3,8 @@
 Words are arranged by letters: a word's vector counts its letters, one number for each group of letters,
 and a trie branches by these counts in turn. One inserted, deleted or replaced letter changes the counts by at
 most one surplus and one deficit letter. So a depth-first search for a word's neighbours carries that
-budget down the trie and leaves a branch as soon as it is overspent. The few words at the leaves it reaches are
-compared letter by letter.
+budget down the trie and leaves a branch as soon as it is overspent. Words of the same letters search together.
+The words at the leaves that they reach are compared letter by letter.
 
 The trie is spread over shards. Its upper nodes, those with many words below them, are known to every task; what lies
 under them is dealt to shards of about the same number of words, and each word visits only the shards that its
@@ -21,7 +21,6 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +31,14 @@ LETTERS = "etaoinshrldcumfpgwybvkxjqz"
 GROUPS = 32
 #: Counts that the upper trie branches by at a time.
 STEP = 4
-#: Words that are compared directly instead of branching further.
-LEAF_WORDS = 8
+#: Vectors that are compared directly instead of branching further.
+LEAF_VECTORS = 4
+#: Pairs of words that are compared letter by letter at a time.
+COMPARED_PAIRS = 200_000
 #: Longer words are compared one by one instead of in a table of letters.
 TABLE_LETTERS = 48
+#: Words that visit a shard at a time.
+QUERY_WORDS = 50_000
 #: Distinct words that a task counts before it sends them on.
 COUNTED_WORDS = 400_000
 
@@ -112,28 +115,36 @@ class Words:
         return found
 
 
-def search(words: list[str], queries: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a query and a different word that are one edit apart, as positions in the two lists."""
-    vectors, asked = letter_vectors(words), letter_vectors(queries).astype(np.int16)
-    order = np.lexsort(vectors.T[::-1])
-    vectors, table, query_table = vectors[order].astype(np.int16), Words([words[i] for i in order]), Words(queries)
+class Letters:
+    """The distinct letter vectors of some words in the trie's order, and the words that have each."""
+
+    def __init__(self, words: list[str]):
+        vectors = letter_vectors(words)
+        self.order = np.lexsort(vectors.T[::-1])
+        vectors = vectors[self.order]
+        self.start = np.flatnonzero(np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))[:len(words)])
+        self.vectors = vectors[self.start].astype(np.int16)
+        self.size = np.diff(self.start, append=len(words))
+
+
+def reachable(trie: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a vector in ``asked`` and one in the sorted ``trie`` that differ by one surplus and one
+    deficit letter at most, as rows of the two."""
     found: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64),) * 2]
-    # a node: its first and last word, its depth, the queries that reach it and what they have spent
-    nothing = np.zeros(len(queries), np.int16)
-    stack = [(0, len(words), 0, np.arange(len(queries)), nothing, nothing)]
+    # a node: its first and last vector, its depth, the asked vectors that reach it and what they have spent
+    nothing = np.zeros(len(asked), np.int16)
+    stack = [(0, len(trie), 0, np.arange(len(asked)), nothing, nothing)]
     while stack:
         low, high, depth, here, surplus, deficit = stack.pop()
-        if high - low <= LEAF_WORDS or depth == GROUPS:
+        if high - low <= LEAF_VECTORS or depth == GROUPS:
             for at in range(low, high):
-                change = asked[here, depth:] - vectors[at, depth:]
-                fits = ((surplus + np.maximum(change, 0).sum(axis=1) <= 1)
-                        & (deficit + np.maximum(-change, 0).sum(axis=1) <= 1))
-                mine = here[fits]
-                theirs = np.full(len(mine), at)
-                near = query_table.near(mine, table, theirs)
-                found.append((mine[near], theirs[near]))
+                change = asked[here, depth:] - trie[at, depth:]
+                total = change.sum(axis=1)
+                size = np.abs(change).sum(axis=1)  # surplus and deficit are half of their sum and difference
+                fits = (2 * surplus + size + total <= 2) & (2 * deficit + size - total <= 2)
+                found.append((here[fits], np.full(np.count_nonzero(fits), at)))
             continue
-        counts = vectors[low:high, depth]
+        counts = trie[low:high, depth]
         starts = np.flatnonzero(np.append(True, counts[1:] != counts[:-1]))
         for start, end in zip(starts, [*starts[1:], high - low], strict=True):
             change = asked[here, depth] - counts[start]
@@ -141,8 +152,28 @@ def search(words: list[str], queries: list[str]) -> tuple[np.ndarray, np.ndarray
             fits = (more <= 1) & (less <= 1)
             if fits.any():
                 stack.append((low + start, low + end, depth + 1, here[fits], more[fits], less[fits]))
-    mine, theirs = (np.concatenate(x) for x in zip(*found, strict=True))
-    return mine, order[theirs]
+    mine, theirs = zip(*found, strict=True)
+    return np.concatenate(mine), np.concatenate(theirs)
+
+
+def search(words: list[str], queries: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a query and a different word that are one edit apart, as positions in the two lists."""
+    trie, asked, table, query_table = Letters(words), Letters(queries), Words(words), Words(queries)
+    found: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64),) * 2]
+    mine, theirs = reachable(trie.vectors, asked.vectors)
+    pairs = asked.size[mine] * trie.size[theirs]
+    ends = np.cumsum(pairs)
+    for first in range(0, int(pairs.sum()), COMPARED_PAIRS):
+        number = np.arange(first, min(first + COMPARED_PAIRS, ends[-1]))
+        pair = np.searchsorted(ends, number, side="right")
+        step = number - (ends - pairs)[pair]
+        width = trie.size[theirs[pair]]
+        query = asked.order[asked.start[mine[pair]] + step // width]
+        word = trie.order[trie.start[theirs[pair]] + step % width]
+        near = query_table.near(query, table, word)
+        found.append((query[near], word[near]))
+    mine, theirs = zip(*found, strict=True)
+    return np.concatenate(mine), np.concatenate(theirs)
 
 
 class UpperTrie:
@@ -190,7 +221,7 @@ class UpperTrie:
 
 def _upper_trie(vectors: DataFrame, n_words: int) -> UpperTrie:
     """Branch until no branch has more than a shard's words, a few counts at a time."""
-    shard_words = 4 * isqrt(n_words) + 1
+    shard_words = 12 * isqrt(n_words) + 1
     large, branches = {b""}, {b"": n_words}
     for depth in range(STEP, GROUPS + 1, STEP):
         parents = F.col("vector").substr(1, depth - STEP)
@@ -237,7 +268,9 @@ def spelling_variants(words: DataFrame) -> DataFrame:
                 if vector not in known:
                     if len(known) > COUNTED_WORDS:
                         known.clear()
-                    known[vector] = trie.home(vector), [*trie.reached(vector)]
+                    home = trie.home(vector)
+                    # words of two shards meet in one of them
+                    known[vector] = home, [s for s in trie.reached(vector) if s >= home]
                 home, reached = known[vector]
                 rows += [row] * len(reached)
                 shards += reached
@@ -248,19 +281,24 @@ def spelling_variants(words: DataFrame) -> DataFrame:
                 ["word", "n", "shard", "home"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        here = rows.filter(rows["home"]).sort_by("word")  # in UTF-8 and so in code-point order
-        mine, theirs = search(here["word"].to_pylist(), rows["word"].to_pylist())
-        n = here["n"].to_numpy()
-        order = np.lexsort((theirs, -n[theirs], mine))
-        mine, theirs = mine[order], theirs[order]
-        query, first, near = np.unique(mine, return_index=True, return_counts=True)
+        rows = rows.sort_by("word").combine_chunks()  # in UTF-8 and so in code-point order
+        n, home = rows["n"].to_numpy(), rows["home"].to_numpy()
+        here = np.flatnonzero(home)
+        words = rows["word"].take(here).to_pylist()
+        pairs = [np.empty((0, 2), np.int64)]
+        for i in range(0, len(rows), QUERY_WORDS):
+            mine, theirs = search(words, rows["word"].slice(i, QUERY_WORDS).to_pylist())
+            pairs.append(np.column_stack([mine + i, here[theirs]]))
+        near = np.concatenate(pairs)
+        near = np.concatenate([near, near[~home[near[:, 0]], ::-1]])  # visitors don't meet these words elsewhere
+        word, other = near[np.lexsort((near[:, 1], -n[near[:, 1]], near[:, 0]))].T
+        word, first, times = np.unique(word, return_index=True, return_counts=True)
         count, best = np.zeros(len(rows), np.int64), np.full(len(rows), -1)
-        count[query], best[query] = near, theirs[first]
+        count[word], best[word] = times, other[first]
         form = pa.array(best, mask=best < 0)
-        found = pa.table({"word": rows["word"], "n": rows["n"], "n_near": count,
-                          "form": here["word"].take(form), "form_n": here["n"].take(form)})
-        return found.filter(pa.compute.or_(rows["home"], pa.array(count > 0)))
+        found = pa.table({"word": rows["word"], "n": n, "n_near": count,
+                          "form": rows["word"].take(form), "form_n": rows["n"].take(form)})
+        return found.filter(pa.array(home | (count > 0)))
 
     sent = vectors.mapInArrow(send, "word string, n long, shard int, home boolean")
     best = F.min(F.when(F.col("form").isNotNull(), F.struct((-F.col("form_n")).alias("less"), F.col("form"))))
