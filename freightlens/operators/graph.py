@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.session import new_work_dir
+
 DEFAULT_MAX_ROUNDS = 100_000
 
 
@@ -62,14 +64,76 @@ class IterationLimitReached(RuntimeError):
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize and cut lineage in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Materialize and cut lineage as a table in the shared folder.
+
+    Unlike a checkpoint, a table that is read again has its true size, on which the joins of
+    many rounds depend: estimates would multiply with each of them.
+    """
+    path = new_work_dir(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _bypass(edges: DataFrame, number: int) -> tuple[DataFrame, DataFrame] | None:
+    """Take out vertices with a single way out and link their predecessors to their successor.
+
+    No two neighbours go in one round: of two linked ones, a hash that changes with ``number``
+    keeps one. Returns the remaining edges and the edges into what was taken out, each with its
+    successor ``next`` (``src`` is null for a vertex that none leads to). None if there is no such vertex.
+    """
+    single = (edges.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("next"), F.count("*").alias("ways"))
+              .where("ways = 1").select("id", "next", F.struct(F.xxhash64(F.lit(number), "id"), "id").alias("turn")))
+    after = single.select(F.col("id").alias("next"), F.col("turn").alias("next_turn"))
+    kept = (single.join(after, "next")
+            .select(F.when(F.col("turn") > F.col("next_turn"), F.col("id")).otherwise(F.col("next")).alias("id")))
+    taken = _cut(single.join(kept, "id", "left_anti").select("id", "next"))
+    if taken.isEmpty():
+        return None
+    into = edges.select("src", F.col("dst").alias("id"))
+    left = edges.join(taken.select(F.col("id").alias("src")), "src", "left_anti")
+    linked = (left.join(taken.withColumnRenamed("id", "dst"), "dst", "left")
+              .select("src", F.coalesce("next", "dst").alias("dst")).where("src <> dst").distinct())
+    return _cut(linked), _cut(taken.join(into, "id", "left"))
 
 
 def strong_components(vertices: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
                       max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Label every vertex with the smallest id of its strongly connected component.
 
+    Long chains would cost a step for each of their vertices. So vertices with a single way out are first
+    bypassed, round after round, which takes a number of rounds that grows with the logarithm of a chain's length.
+    The components of what remains are found by propagating labels. Then the bypassed vertices return in
+    reverse order: one belongs to its successor's component if one of its predecessors does, and else is
+    alone. The run fails with :class:`IterationLimitReached` after ``max_rounds`` rounds and
+    propagation steps rather than return partial labels.
+    """
+    left = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src <> dst").distinct())
+    bypassed: list[DataFrame] = []
+    while (found := _bypass(left, len(bypassed))) is not None:
+        left, taken = found
+        bypassed.append(taken)
+        if len(bypassed) >= max_rounds:
+            raise IterationLimitReached(f"chains were not bypassed in {max_rounds} rounds")
+
+    ends = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    found = _cut(_propagated_components(ends, left, max_rounds=max_rounds - len(bypassed)))
+    for taken in reversed(bypassed):
+        # a vertex that no edge reaches any more is alone among those left
+        missing = taken.select(F.explode(F.array("src", "next")).alias("id")).where("id IS NOT NULL").distinct()
+        found = found.union(missing.join(found, "id", "left_anti").select("id", F.col("id").alias("component")))
+        back = (taken.join(found.toDF("next", "after"), "next").join(found.toDF("src", "before"), "src", "left")
+                .groupBy("id").agg(F.max(F.when(F.col("before") == F.col("after"), F.col("after"))).alias("component"))
+                .select("id", F.coalesce("component", "id").alias("component")))
+        found = _cut(found.union(back))
+    smallest = found.groupBy("component").agg(F.min("id").alias("smallest"))
+    return (vertices.select("id").distinct().join(found.join(smallest, "component"), "id", "left")
+            .select("id", F.coalesce("smallest", "id").alias("component")))
+
+
+def _propagated_components(vertices: DataFrame, edges: DataFrame, src: str = "src", dst: str = "dst",
+                           max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """Strongly connected components by propagation of labels, a hop a step.
+
     Rounds of (1) trimming vertices without in- or out-edges among the
     remaining ones (each is its own component), (2) forward propagation of
     the minimum id along edges until stable, so a vertex's colour is the
@@ -81,10 +145,6 @@ def strong_components(vertices: DataFrame, edges: DataFrame, src: str = "src", d
     run fails with :class:`IterationLimitReached` after ``max_rounds``
     propagation steps rather than return partial labels.
     """
-    spark = vertices.sparkSession
-    from freightlens.session import checkpoint_root
-    checkpoint_root(spark)
-
     steps = 0
 
     def step() -> None:
@@ -179,3 +239,30 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def link_scores(vertices: DataFrame, links: DataFrame, follow: float = 0.85, tolerance: float = 0.01,
+                max_rounds: int = 500) -> DataFrame:
+    """``score``: the share of steps that a random walk spends at each vertex in the long run.
+
+    ``links`` has distinct ``src``, ``dst`` and the number ``n`` of parallel edges. With probability ``follow`` the
+    walker takes one of the edges that leave its place, else, and always where none leaves, it goes to any
+    vertex. The scores are computed without the jumps from dead ends and scaled to a sum of 1, which
+    gives the same shares. When no score changes by more than ``tolerance`` times what every
+    vertex gets from jumps alone, each is within that tolerance of its exact value. The run fails with
+    :class:`IterationLimitReached` if that takes more than ``max_rounds`` rounds.
+    """
+    out = links.groupBy("src").agg(F.sum("n").alias("ways"))
+    shares = _cut(links.join(out, "src").select("src", "dst", (follow * F.col("n") / F.col("ways")).alias("share")))
+    # every vertex gets 1 from jumps; the walk adds what flows in
+    scores = _cut(vertices.select("id", F.lit(1 / (1 - follow)).alias("score")))
+    for _ in range(max_rounds):
+        flow = (shares.join(scores.withColumnRenamed("id", "src"), "src")
+                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("score")).alias("flow")))
+        scores = _cut(scores.join(flow, "id", "left")
+                      .select("id", (1 + F.coalesce("flow", F.lit(0.0))).alias("score"), F.col("score").alias("before")))
+        change, total = scores.agg(F.max(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
+        scores = scores.drop("before")
+        if change is None or change <= tolerance:
+            return scores.select("id", (F.col("score") / F.lit(total)).alias("score"))
+    raise IterationLimitReached(f"scores did not settle in {max_rounds} rounds")

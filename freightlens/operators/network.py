@@ -67,17 +67,21 @@ def city_price_per_km_by_pair(edges: DataFrame) -> DataFrame:
                     F.col("q")[1].alias("median_preco_km"), F.col("q")[2].alias("p75_preco_km")))
 
 
-def run_churn(history: DataFrame) -> DataFrame:
-    """Per run: its distinct ads, those in no earlier run, and the previous run's that are gone.
+def identity_columns() -> list[Column]:
+    """What tells ads apart in the history, which has no id that lasts over several runs.
 
     Rows are the same ad if their places (whatever the case), distance, goods, cargo type and
     vehicles agree; price and flags may change.
     """
+    return [*[F.upper(c).alias(c) for c in ("UF_origem", "Origem", "UF_Destino", "Destino")],
+            numbers.whole_int("KM").alias("KM"), "Produto", "Especie", "Veiculo_1", "Veiculo_2"]
+
+
+def run_churn(history: DataFrame) -> DataFrame:
+    """Per run: its distinct ads, those in no earlier run, and the previous run's that are gone."""
     runs = history.select("run_stamp").distinct().withColumn(
         "run", F.row_number().over(Window.orderBy("run_stamp")))  # one row per run
-    same = [*[F.upper(c).alias(c) for c in ("UF_origem", "Origem", "UF_Destino", "Destino")],
-            numbers.whole_int("KM").alias("KM"), "Produto", "Especie", "Veiculo_1", "Veiculo_2"]
-    ads = (history.select("run_stamp", *same).distinct()
+    ads = (history.select("run_stamp", *identity_columns()).distinct()
            .join(F.broadcast(runs), "run_stamp"))
     seen = Window.partitionBy(*[c for c in ads.columns if c not in ("run_stamp", "run")]).orderBy("run")
     counts = (ads.select("run_stamp", "run", F.row_number().over(seen).alias("time"),
@@ -228,3 +232,27 @@ def demand_by_run_day(history: DataFrame) -> DataFrame:
     edges = route_edges(history.withColumn("run_date", run_date_column()), "state",
                         keep=["run_date"])
     return appearance_counts(edges, by=["run_date"]).select("run_date", "label", "size")
+
+
+def return_loads(edges: DataFrame) -> DataFrame:
+    """For each edge the best-paying one back in the same run, and how many there are.
+
+    ``edges`` has ``run_stamp``. Each ordered pair of places keeps its number of loads and the two
+    best a run; the second one serves the best load within a single place, which can't be its own return. So
+    the edges meet two rows a pair at most, however many loads a busy pair has. Ties go to the smaller ad id.
+    """
+    pair = ["run_stamp", "source", "target"]
+    best = Window.partitionBy(*pair).orderBy(F.desc("preco_km"), "ad_id")
+    offer = F.struct(F.col("ad_id").alias("ad"), F.col("preco_km").alias("pays"))
+    top = (edges.select(*pair, offer.alias("offer"), F.row_number().over(best).alias("place")).where("place <= 2")
+           .groupBy(*pair).agg(*[F.max(F.when(F.col("place") == i, F.col("offer"))).alias(name)
+                                 for i, name in ((1, "first"), (2, "second"))]))
+    back = (edges.groupBy(*pair).agg(F.count("*").alias("loads")).join(top, pair)
+            .select("run_stamp", F.col("target").alias("source"), F.col("source").alias("target"),
+                    "loads", "first", "second"))
+    own = (F.col("source") == F.col("target")).cast("bigint")
+    chosen = F.when(F.col("first.ad") == F.col("ad_id"), F.col("second")).otherwise(F.col("first"))
+    return (edges.join(back, pair, "left").withColumn("back", chosen)
+            .select("ad_id", *pair, (F.coalesce("loads", F.lit(0)) - F.when(F.col("loads") > 0, own).otherwise(0))
+                    .alias("return_ads"),
+                    F.col("back.ad").alias("return_ad_id"), F.col("back.pays").alias("return_preco_km")))

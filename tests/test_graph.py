@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from freightlens.operators import graph, star
@@ -92,3 +93,36 @@ def test_lower_case_codes_are_one_vertex(spark):
     dim = star.state_dimension(routes).collect()
     assert sorted((r.UF, r["count"]) for r in dim) == [("RJ", 2), ("SP", 2)]
     assert star.star_join(routes).count() == 2
+
+
+def test_long_cycle_and_path_take_few_rounds(spark):
+    n = 2000
+    edges = [(i, (i + 7) % n) for i in range(n)]  # 7 and 2000 share no factor: a single cycle
+    edges += [(n + i, n + i + 1) for i in range(300)] + [(5, n)]
+    v = spark.range(n + 302)
+    e = spark.createDataFrame(edges, "src long, dst long")
+    comp = {r.id: r.component for r in graph.strong_components(v, e, max_rounds=40).collect()}
+    assert comp == {i: 0 if i < n else i for i in range(n + 302)}
+
+
+def test_link_scores_equal_a_dense_solution(spark):
+    rng = random.Random(4)
+    n, follow = 40, 0.85
+    links = {(rng.randrange(n - 5), rng.randrange(n)): rng.randrange(1, 9) for _ in range(120)}  # 5 dead ends
+    move = np.full((n, n), 1 / n)
+    for i in range(n):
+        ways = {d: k for (s, d), k in links.items() if s == i}
+        if ways:
+            move[:, i] = (1 - follow) / n
+            for d, k in ways.items():
+                move[d, i] += follow * k / sum(ways.values())
+    values, vectors = np.linalg.eig(move)
+    exact = np.real(vectors[:, np.argmax(np.real(values))])
+    exact /= exact.sum()
+    v = spark.range(n)
+    e = spark.createDataFrame([(*k, c) for k, c in links.items()], "src long, dst long, n long")
+    got = {r.id: r.score for r in graph.link_scores(v, e, follow).collect()}
+    assert abs(sum(got.values()) - 1) < 1e-9
+    assert all(abs(got[i] / exact[i] - 1) < 0.01 for i in range(n))
+    with pytest.raises(graph.IterationLimitReached):
+        graph.link_scores(v, e, follow, max_rounds=2)
