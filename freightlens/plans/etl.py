@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freightlens.functions import dates, text
-from freightlens.operators import extraction, normalize
+from freightlens.functions import dates, numbers, text
+from freightlens.operators import extraction, network, normalize
 from freightlens.session import checkpoint_root, new_work_dir
 from freightlens.sources import snapshots, staging
 from freightlens.sources.tables import RAW_ADS, read_table
@@ -171,6 +171,59 @@ def linked_ad_extract_query(spark: SparkSession, data_dir: str, site: str = SITE
                                          "origem", "km", "valor", "ton", "natureza", "tipo")
 
 
+def equipment_demand(parsed: DataFrame) -> DataFrame:
+    """Ads and median price per km for each pair of a vehicle and a body type that an ad asks for.
+
+    An ad is a url and counts once, by its latest page that yields an ad. Price and distance are judged as for the
+    demand networks.
+    """
+    latest = (parsed.where("has_route").groupBy("url")
+              .agg(F.max_by(F.struct(*[c for c in parsed.columns if c != "url"]),
+                            F.struct("fetched_at", "page_id")).alias("page")).select("page.*"))
+    lists = [F.array_distinct(F.filter(F.transform(c, text.strip), lambda name: name != "")).alias(c)
+             for c in ("veiculo", "carroceria")]
+    ads = (latest.withColumn("ad_id", F.col("page_id")).select("*", F.struct(*lists).alias("lists")))
+    priced = (normalize.normalize_ads(ads, keep=["lists"])
+              .select("lists", "KM", "PED", "Pton", numbers.price_whole_units("Preco").alias("preco"))
+              .withColumn("preco_km", numbers.ratio("preco", "KM")))
+    pairs = (priced.withColumn("preco_km", F.when(network.comparable_condition(), F.col("preco_km")))
+             .select(F.explode("lists.veiculo").alias("vehicle"), "lists", "preco_km")
+             .select("vehicle", F.explode("lists.carroceria").alias("body"), "preco_km"))
+    return pairs.groupBy("vehicle", "body").agg(
+        F.count("*").alias("ads"), F.count("preco_km").alias("comparable"),
+        F.percentile("preco_km", F.lit(0.5)).alias("median_preco_km"))
+
+
+def equipment_demand_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return equipment_demand(_parsed_ad_pages(spark, data_dir))
+
+
+def missing_ad_fetches(listings: DataFrame, parsed: DataFrame, site: str = SITE) -> DataFrame:
+    """Urls that ``listings`` link to and that no page in ``parsed`` has yielded an ad for.
+
+    Each with the number of listing pages that link to it, when it was last listed, how often it was fetched and why the
+    latest attempt gave no ad.
+    """
+    pages = extraction.distinct_pages(extraction.parse_listing_pages(listings, keep=["fetched_at"]))
+    whole = F.col("href").rlike("(?i)^https?://")
+    linked = (pages.select("page_id", "fetched_at", F.inline("cards"))
+              .select("page_id", "fetched_at",
+                      F.when(whole, F.col("href")).otherwise(F.concat(F.lit(site), F.col("href"))).alias("url"))
+              .distinct().groupBy("url")
+              .agg(F.count("*").alias("listings"), F.max("fetched_at").alias("last_listed_at")))
+    reason = F.when(~F.col("has_html"), F.lit("no_html")).otherwise(F.lit("no_route"))
+    tried = parsed.groupBy("url").agg(
+        F.count("*").alias("attempts"), F.max("has_route").alias("found"),
+        F.max_by(reason, F.struct("fetched_at", "page_id")).alias("last_reason"))
+    return (linked.join(tried, "url", "left").where(~F.coalesce("found", F.lit(False)))
+            .select("url", "listings", "last_listed_at",
+                    F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"), "last_reason"))
+
+
+def missing_ad_fetches_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missing_ad_fetches(read_table(spark, data_dir, "listing_pages"), _parsed_ad_pages(spark, data_dir))
+
+
 # --- pipeline tasks ---------------------------------------------------------------
 
 def extract_stage(pages: DataFrame, staging_path: str, rejects_path: str) -> None:

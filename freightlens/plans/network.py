@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import numbers, places
-from freightlens.operators import approx, graph, network
+from freightlens.operators import approx, curation, graph, lifetimes, network
 from freightlens.operators.normalize import freight_typed
 from freightlens.session import new_work_dir
 from freightlens.sources import export
@@ -219,10 +219,45 @@ def city_price_per_km_by_pair_query(spark: SparkSession, data_dir: str) -> DataF
     return network.city_price_per_km_by_pair(city_edges_query(spark, data_dir))
 
 
+def city_hub_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the flow of freight leads to each city through the whole network."""
+    pairs = network.pair_counts(_edges(spark, data_dir, "city")).toDF("src", "dst", "n")
+    work = new_work_dir(spark, "city-pairs")
+    pairs.write.parquet(work)  # for the cities and for the walk
+    pairs = spark.read.parquet(work)
+    cities = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return graph.link_scores(cities, pairs).select(F.col("id").alias("label"), "score")
+
+
+def return_loads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.return_loads(network.route_edges(_history(spark, data_dir), "city", keep=["run_stamp"]))
+
+
 def run_churn_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.run_churn(read_table(spark, data_dir, "freight_history"))
 
 
+def city_spellings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.city_spellings(_history(spark, data_dir))
+
+
+def curated_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned history for later analyses and the rejected rows with their reasons."""
+    work = new_work_dir(spark, "curated")
+    clean, rejected = curation.curated_history(_history(spark, data_dir))
+    clean.write.parquet(f"{work}/history")
+    rejected.write.parquet(f"{work}/rejects")
+    return spark.read.schema(clean.schema).parquet(f"{work}/history")
+
+
+def ad_price_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifetimes.price_history(_history(spark, data_dir))
+
+
+def ad_time_online_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifetimes.time_online(_history(spark, data_dir))
+
+
 # --- reference SQL (DuckDB dialect) for tests of the jobs above ------------------
 # The history's text columns read the way the jobs read them: whole reais before
 # the last comma, whole-number distance, integer flags.
@@ -346,3 +381,50 @@ FROM freight_history
 """
 
 PREVIEW_ROWS_SQL = "SELECT * FROM freight_history ORDER BY ad_id LIMIT 10"
+
+RETURN_LOADS_SQL = _COMPARABLE_SQL + """
+, runs AS (SELECT e.*, h.run_stamp FROM city_edges e JOIN freight_history h USING (ad_id))
+SELECT a.ad_id, a.run_stamp, a.source, a.target, count(b.ad_id) AS return_ads,
+       first(b.ad_id ORDER BY b.preco_km DESC, b.ad_id) AS return_ad_id,
+       first(b.preco_km ORDER BY b.preco_km DESC, b.ad_id) AS return_preco_km
+FROM runs a LEFT JOIN runs b
+  ON a.run_stamp = b.run_stamp AND a.source = b.target AND a.target = b.source AND a.ad_id <> b.ad_id
+GROUP BY ALL
+"""
+
+# Rows of one ad, numbered: grouping takes NULLs as equal.
+_ADS_SQL = _COMPARABLE_SQL + """
+, ads AS (
+  SELECT ad_id, run_stamp, whole_reais, upper(UF_origem) AS origin_state,
+         dense_rank() OVER (ORDER BY upper(UF_origem), upper(Origem), upper(UF_Destino), upper(Destino),
+                            whole_km, Produto, Especie, Veiculo_1, Veiculo_2) AS ad
+  FROM priced)
+"""
+
+AD_PRICE_HISTORY_SQL = _ADS_SQL + """
+, prices AS (
+  SELECT ad, run_stamp, arg_max(whole_reais, ad_id) AS preco FROM ads WHERE whole_reais IS NOT NULL GROUP BY ALL),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY ad ORDER BY run_stamp)
+          - row_number() OVER (PARTITION BY ad, preco ORDER BY run_stamp) AS island FROM prices),
+versions AS (
+  SELECT ad, preco, min(run_stamp) AS from_run, max(run_stamp) AS to_run, count(*) AS runs
+  FROM islands GROUP BY ad, preco, island)
+SELECT first_ad_id, CAST(row_number() OVER (PARTITION BY ad ORDER BY from_run) AS INTEGER) AS version,
+       preco, from_run, to_run, runs
+FROM versions JOIN (SELECT ad, min(ad_id) AS first_ad_id FROM ads GROUP BY ad) USING (ad)
+"""
+
+AD_TIME_ONLINE_SQL = _ADS_SQL + """
+, runs AS (SELECT run_stamp, dense_rank() OVER (ORDER BY run_stamp) AS run FROM (SELECT DISTINCT run_stamp FROM ads)),
+ages AS (
+  SELECT origin_state, max(run) - min(run) + 1 AS t, max(run) < (SELECT max(run) FROM runs) AS gone
+  FROM ads JOIN runs USING (run_stamp) WHERE origin_state IS NOT NULL GROUP BY ad, origin_state),
+counted AS (
+  SELECT g.origin_state, g.t, count(*) AS at_risk, count(*) FILTER (a.gone AND a.t = g.t) AS gone
+  FROM (SELECT DISTINCT origin_state, t FROM ages WHERE gone) g
+  JOIN ages a ON a.origin_state = g.origin_state AND a.t >= g.t GROUP BY ALL)
+SELECT origin_state, CAST(t AS INTEGER) AS runs_online, at_risk, gone,
+       product(1 - gone / at_risk) OVER (PARTITION BY origin_state ORDER BY t) AS share_left
+FROM counted
+"""

@@ -25,11 +25,11 @@ def _write_table(df: DataFrame, batch_id: int, out_root: str) -> None:
 
 
 def run_state_demand(spark: SparkSession, runs: str, out_root: str, checkpoint: str,
-                     files_per_batch: int = 1, state_partitions: int = 4) -> None:
+                     files_per_batch: int = 1, state_partitions: int = 1) -> None:
     """Fold every landed run file into the running state demand, then stop.
 
-    The state holds one row per state label, so a few state partitions
-    suffice at any history size; their number is fixed in the checkpoint
+    The state holds one row per state label, so one state partition
+    suffices at any history size; their number is fixed in the checkpoint
     when the query first starts.
     """
     stream = (spark.readStream.schema(FREIGHT_HISTORY)

@@ -29,6 +29,8 @@ CASES = [
     (network.city_degrees_query, network.CITY_DEGREES_SQL, False),
     (network.state_pair_counts_query, network.STATE_PAIR_COUNTS_SQL, False),
     (network.demand_by_run_day_query, network.DEMAND_BY_RUN_DAY_SQL, False),
+    (network.ad_price_history_query, network.AD_PRICE_HISTORY_SQL, False),
+    (network.ad_time_online_query, network.AD_TIME_ONLINE_SQL, False),
     (routes.hash_keys_md5_query, routes.HASH_KEYS_MD5_SQL, False),
     (routes.hash_keys_sha256_query, routes.HASH_KEYS_SHA256_SQL, False),
     (routes.state_dimension_query, routes.STATE_DIMENSION_SQL, True),
@@ -52,3 +54,11 @@ def test_matches_reference_sql(spark, sf01, job, sql, ordered):
 def test_collapsed_state_edges_keep_latest_ad(spark, sf01):
     got = network.collapse_state_edges_query(spark, sf01).drop("preco_km_text")
     assert_same(got, network.COLLAPSE_STATE_EDGES_NUMBERS_SQL, sf01)
+
+
+def test_return_loads(spark, sf01):
+    # as text: pandas reads integers beside NULLs as floats, which can't hold these ids
+    got = network.return_loads_query(spark, sf01)
+    got = got.withColumn("return_ad_id", got.return_ad_id.cast("string"))
+    assert_same(got, f"""SELECT * REPLACE (CAST(return_ad_id AS VARCHAR) AS return_ad_id)
+                         FROM ({network.RETURN_LOADS_SQL})""", sf01)

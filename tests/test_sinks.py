@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -38,6 +39,33 @@ def test_run_names_take_the_next_free_suffix(spark):
     assert snapshots.write_run(df, root, "20210201_2330") == "20210201_2330_2"
 
 
+def test_loads_of_one_minute_at_once_give_several_runs(spark):
+    root = new_work_dir(spark, "runs-test")
+    with ThreadPoolExecutor(8) as pool:
+        names = [*pool.map(lambda _: snapshots.claim_run_name(spark, root, "20210201_2330"), range(24))]
+    assert sorted(names) == sorted(["20210201_2330", *[f"20210201_2330_{n}" for n in range(1, 24)]])
+
+
+def test_history_files_load_in_order_with_lasting_ids(spark):
+    path = new_work_dir(spark, "history file")  # a name that paths escape
+    cities = [f"City {i}\n;" if i % 7 else None for i in range(500)]
+    rows = [tuple(["0", *["x"] * 3, c, *["y"] * 11]) for c in cities]
+    columns = [snapshots.INDEX_COLUMN, *FREIGHT_COLUMNS]
+    (spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], ["i", *columns]).repartitionByRange(5, "i")
+     .sortWithinPartitions("i").select(columns).write.options(**snapshots.CSV_WRITE).csv(path))
+    loaded = snapshots.read_history_file(spark, path)
+    assert loaded.rdd.getNumPartitions() > 1
+    first = loaded.orderBy("ad_id").collect()
+    assert [r.Destino for r in first] == cities
+    assert len({r.ad_id for r in first}) == 500
+    packed = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")  # the files share tasks in another way
+        assert snapshots.read_history_file(spark, path).orderBy("ad_id").collect() == first
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", packed)
+
+
 def test_load_stamps_one_run_time(spark):
     normalized = spark.createDataFrame([(5, "BA")], "ad_id long, UF_Destino string")
     for c in etl.normalize.NORMALIZED_COLUMNS[1:]:
