@@ -66,7 +66,7 @@ def text_statistics(text: Column) -> Column:
     Words are runs of characters other than space and U+0009 to U+000D.
     """
     text = F.coalesce(text, F.lit(""))
-    trimmed = F.regexp_replace(text, f"^{SPACES}+|{SPACES}+$", "")
+    trimmed = F.regexp_replace(text, rf"\A{SPACES}+|{SPACES}+\z", "")
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{SPACES}+"))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\t-\\r]"))
 

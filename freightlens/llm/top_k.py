@@ -27,21 +27,26 @@ SHARD_ROWS = 20_000
 BLOCK_QUERIES = 5_000
 #: Terms that are scored first to find rows whose full scores set the threshold.
 OPENING_TERMS = 8
-#: Components beyond this can't be summed in 64 bits.
-LARGEST = 2.0 ** 27
+#: Scores that may be larger than this are added up in integers of any size.
+LARGEST = 2.0 ** 62
 
 
 def to_integers(vector: str | Column, scale: int = 256) -> Column:
     """Each component x as floor(scale * x).
 
-    Null where the vector is null or holds a component that is null, not
-    finite, or (scaled) beyond ``LARGEST`` in size.
+    Null where the vector is null or holds a component that is null or not
+    finite. A component that (scaled) doesn't fit a long raises an error.
     """
     vector = F.col(vector) if isinstance(vector, str) else vector
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    sound = F.forall(scaled, lambda x: F.coalesce(F.abs(x) <= LARGEST, F.lit(False)))
+    sound = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+
+    def floor(x: Column) -> Column:
+        too_large = F.raise_error(F.lit("a vector's component doesn't fit a long")).cast("long")
+        return F.when(F.abs(x) < 2.0 ** 63, F.floor(x).cast("long")).otherwise(too_large)
+
     # floor() runs only on sound vectors: it fails on others in ANSI mode
-    return F.when(sound, F.transform(F.when(sound, scaled), lambda x: F.floor(x).cast("long")))
+    return F.when(sound, F.transform(F.when(sound, scaled), floor))
 
 
 class Shard:
@@ -53,6 +58,13 @@ class Shard:
 
     def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of at least the k best rows that aren't ``own``, ties to smaller ids."""
+        largest = np.maximum(np.abs(self.high.astype(float)), np.abs(self.low.astype(float)))
+        if self.postings.dtype != object and np.abs(query.astype(float)) @ largest >= LARGEST:
+            exact = Shard(self.ids, self.postings.T.astype(object))
+            ids, scores = exact.search(own, query.astype(object), k)
+            if any(abs(s) >= 2 ** 63 for s in scores):
+                raise OverflowError("the score of two vectors doesn't fit a long")
+            return ids, scores.astype(np.int64)
         bounds = np.maximum(query * self.high, query * self.low)
         order = np.argsort(-np.abs(query) * (self.high - self.low), kind="stable")
         order = order[query[order] != 0]
@@ -66,7 +78,7 @@ class Shard:
             rows = np.flatnonzero(others)
             return self.ids[rows], query @ self.postings[:, rows]
 
-        scores = np.zeros(len(self.ids), np.int64)
+        scores = np.zeros(len(self.ids), self.postings.dtype)
         for term in order[:OPENING_TERMS]:
             scores += query[term] * self.postings[term]
         rows = np.flatnonzero(others)
@@ -84,7 +96,7 @@ class Shard:
             scores = scores + query[order[place]] * self.postings[order[place], rows]
             keep = scores + rest[place + 1] >= least
             rows, scores = rows[keep], scores[keep]
-        best = np.lexsort((self.ids[rows], -scores))[:k]
+        best = np.argsort(-scores, kind="stable")[:k]  # rows are in the order of ids
         return self.ids[rows[best]], scores[best]
 
 

@@ -41,6 +41,30 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert top_k(few, few, k=5).count() == 6 and top_k(few.where("false"), few).count() == 0
 
 
+def test_top_k_of_large_components(spark):
+    e = [[6e9, -2.0], [1e9, 1.0], [-6e9, 3.0], [0.5, 1e6], [3e9, 2.5], [2.0 ** 60, 0.0]]
+    df = spark.createDataFrame([*enumerate(e)], "vec_id long, e array<double>").select(
+        "vec_id", to_integers("e").alias("vector"))
+    whole = [[math.floor(256 * x) for x in v] for v in e[:5]]
+    some = df.where("vec_id < 4")
+    got = top_k(some, df.where("vec_id = 3"), k=2).collect()
+    scores = {i: sum(a * b for a, b in zip(whole[3], whole[i], strict=True)) for i in range(3)}
+    best = sorted(scores, key=lambda i: (-scores[i], i))[:2]
+    assert [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r.rank)] == [(i, scores[i]) for i in best]
+    with pytest.raises(Exception, match="doesn't fit a long"):
+        top_k(some, df.where("vec_id = 0"), k=1).collect()
+    with pytest.raises(Exception, match="doesn't fit a long"):
+        df.where("vec_id = 5").collect()
+
+
+@pytest.mark.parametrize("end", ["\u0085", "\u2028", "\u2029", "\n"])
+def test_words_before_unusual_line_ends(spark, end):
+    text = f" \n a b {end}"
+    row = spark.createDataFrame([(text,)], "text string").select(text_statistics(F.col("text")).alias("s")).first().s
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    assert (row.n_words, row.word_chars) == (len(words), sum(map(len, words)))
+
+
 def test_urls(spark):
     rules = parse_rules("allow org/\nblock example.org/es/\nblock example.org/en/1\nallow com/fr/\nblock com/de/")
     # Made-up addresses: those of "com" with /de/ are blocked, so digits and length don't matter.
