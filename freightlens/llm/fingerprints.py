@@ -32,25 +32,31 @@ _ROWS = 255
 _BLOCK = 64 * _ROWS
 
 _U = np.uint64
+#: Odd factors that tell a sequence's places apart.
+_PLACES = np.random.default_rng(5).integers(0, 2 ** 63, WORDS, _U) * _U(2) + _U(1)
 
 
 @lru_cache(maxsize=1)
 def _word_hashes() -> WordTable:
     from xxhash import xxh64_intdigest
 
-    return WordTable(lambda words: map(xxh64_intdigest, words), limit=400_000)
+    return WordTable(lambda words: map(xxh64_intdigest, words), limit=250_000)
 
 
 def _sequences(paragraphs: list[list[str]]) -> np.ndarray:
     """Hashes of each paragraph's sequences of ``WORDS`` words; a shorter paragraph is a single one."""
     sizes = np.array([len(p) for p in paragraphs])
-    words = np.array(_word_hashes()([w for p in paragraphs for w in p]), _U)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))  # words to the paragraph's end
-    total = np.zeros(len(words), _U)
-    for i in range(WORDS):
-        following = np.append(words[i:], np.zeros(min(i, len(words)), _U))
-        total = mixed(total + np.where(left > i, following, _U(0)) + _U(i + 1))
-    return total[(left >= WORDS) | (left == np.repeat(sizes, sizes))]
+    ends = np.cumsum(sizes)
+    words = np.array(_word_hashes()([w for p in paragraphs for w in p] + [""] * (WORDS - 1)), _U)
+    total = words[:ends[-1]] * _PLACES[0]
+    for i in range(1, WORDS):
+        total += words[i:ends[-1] + i] * _PLACES[i]
+    whole = np.ones(len(total), bool)
+    for i in range(1, WORDS):  # the last words of a paragraph start no sequence
+        whole[ends[sizes >= i] - i] = False
+    short = [(words[end - size:end] * _PLACES[:size]).sum() + _U(size)
+             for end, size in zip(ends[sizes < WORDS], sizes[sizes < WORDS], strict=True)]
+    return np.append(total[whole], np.array(short, _U))
 
 
 def vector(text: str | None) -> np.ndarray:
@@ -64,8 +70,9 @@ def vector(text: str | None) -> np.ndarray:
     sequences = _sequences([words for _, words in lines])
     for i in range(0, len(sequences), _BLOCK):
         keys = sequences[i:i + _BLOCK, None] + np.arange(LANES // 64, dtype=_U) * _U(0x9E3779B97F4A7C15)
-        bits = np.unpackbits(mixed(keys).view(np.uint8), axis=1)
-        ones = np.add.reduceat(bits, np.arange(0, len(bits), _ROWS), axis=0).sum(axis=0, dtype=_U)
+        # A byte for each bit, eight of which are added at a time; no byte overflows within _ROWS rows.
+        bits = np.unpackbits(mixed(keys).view(np.uint8), axis=1).view(_U)
+        ones = np.add.reduceat(bits, np.arange(0, len(bits), _ROWS), axis=0).view(np.uint8).sum(axis=0, dtype=_U)
         total[:LANES] += _U(2) * ones - _U(len(bits))
     return total
 
