@@ -30,9 +30,9 @@ SENT_GROUPS = 100_000
 PARTS = 32
 #: Rounds of re-estimating from the half of the texts that is closest to the last estimate.
 ROUNDS = 3
-#: What the chi-square distribution of 3 degrees of freedom exceeds once in a million, and its median.
-FARTHEST = 30.66
-MEDIAN = 2.366
+#: What the chi-square distribution of 4 degrees of freedom exceeds once in a million, and its median.
+FARTHEST = 33.38
+MEDIAN = 3.357
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -63,7 +63,7 @@ def _repeated_words(words: Column) -> Column:
 def text_statistics(text: Column) -> Column:
     """Counts of a whole text as a struct of longs; all 0 for null.
 
-    Words are runs of characters other than space and U+0009 to U+000D.
+    Words are runs of characters other than space and U+0009 to U+000D; only lines with a word count.
     """
     text = F.coalesce(text, F.lit(""))
     trimmed = F.regexp_replace(text, rf"\A{SPACES}+|{SPACES}+\z", "")
@@ -77,6 +77,7 @@ def text_statistics(text: Column) -> Column:
             "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
             "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
             "n_repeat_words": _repeated_words(words),
+            "n_lines": F.size(lines),
         }
         return F.struct(*[c.cast("long").alias(name) for name, c in counts.items()])
 
@@ -84,11 +85,13 @@ def text_statistics(text: Column) -> Column:
 
 
 #: Transformed statistics, and the least spread that each is taken to have: a group whose texts
-#: all lack symbols would else reject a text for its first one.
+#: all lack symbols would else reject a text for its first one. Where no text repeats words, one is rejected
+#: with 48 percent of them repeated, and where none repeats lines, with 85 percent of them.
 FEATURES: dict[str, tuple[Callable[[Column], Column], float]] = {
     "word_length": (lambda s: F.log(s["word_chars"] / s["n_words"]), 0.06),
     "symbols": (lambda s: F.sqrt(s["n_symbols"] / s["word_chars"]), 0.04),
-    "repeats": (lambda s: F.sqrt(s["n_repeat_words"] / s["n_words"]), 0.2),
+    "repeats": (lambda s: F.sqrt(s["n_repeat_words"] / s["n_words"]), 0.12),
+    "repeated_lines": (lambda s: F.sqrt(s["n_dup_lines"] / s["n_lines"]), 0.16),
 }
 _SIZE = range(len(FEATURES))
 _PAIRS = [(i, j) for i in _SIZE for j in range(i + 1)]
@@ -170,7 +173,7 @@ def with_verdicts(counted: DataFrame, statistics: str = "statistics", lang: str
     """
     checkpoint_root(counted.sparkSession)
     s = F.struct(*[F.col(statistics)[c].alias(c) for c in
-                   ("n_words", "word_chars", "n_symbols", "n_repeat_words")])
+                   ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_dup_lines", "n_lines")])
     failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED * s["n_words"])
     language, kind = [F.to_json(F.array(*[F.col(c).cast("string") for c in names]))
                       for names in ([lang], [lang, source])]

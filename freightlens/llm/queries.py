@@ -99,7 +99,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and whether it is kept."""
     counted = _table(spark, data_dir, "documents").select(
         "doc_id", "lang", "source", text_statistics(F.col("text")).alias("statistics"))
-    return with_verdicts(counted).select("doc_id", "statistics.*", "base_failed", "kept")
+    return with_verdicts(counted).select(
+        "doc_id", *[f"statistics.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        "base_failed", "kept", "statistics.n_lines")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,8 @@ def test_quality(spark):
     texts = [None, "", " \t\n", "a b c a b c\n\na b c\na b c", "x " * 100]
     texts += [words(rng.randint(60, 300)) for _ in range(150)]
     texts += [words(100).replace(" ", "### ") for _ in range(10)]  # junk that must stand out
+    again = words(20)
+    texts += [f"{words(20)} {again} {words(20)} {again}", words(60) + "\nend" * 10]  # few other texts repeat anything
     rows = [(i, t, "en", None if i % 2 else "s") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     judged = with_verdicts(docs.withColumn("statistics", text_statistics(F.col("text")))).collect()
@@ -116,7 +118,7 @@ def test_quality(spark):
         repeated = {i + k for i, x in enumerate(windows) if times[x] > 1 for k in range(3)}
         lines = [x for x in (r.text or "").split("\n") if x.strip(" \t\n\v\f\r")]
         assert tuple(r.statistics) == (len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in r.text or ""),
-                                       len(lines) - len(set(lines)), len(repeated))
+                                       len(lines) - len(set(lines)), len(repeated), len(lines))
         assert r.base_failed == (len(w) < 50 or 2 * len(repeated) > len(w))
         assert r.kept == (5 <= r.doc_id < 155)
 
@@ -142,7 +144,8 @@ def test_quality_of_small_groups_in_a_large_input(spark, monkeypatch, sent_group
     docs = spark.createDataFrame(kinds, "lang string, source string, n int, chars int").select(
         "lang", "source", F.explode(F.sequence(F.lit(1), "n")).alias("i"), "chars").select(
         "lang", "source", F.struct(F.lit(100).alias("n_words"), (100 * F.col("chars") + F.col("i") % 20).alias(
-            "word_chars"), F.lit(0).alias("n_symbols"), F.lit(0).alias("n_repeat_words")).alias("statistics"))
+            "word_chars"), F.lit(0).alias("n_symbols"), F.lit(0).alias("n_repeat_words"),
+            F.lit(0).alias("n_dup_lines"), F.lit(1).alias("n_lines")).alias("statistics"))
     found = with_verdicts(docs).groupBy("lang", "source").agg(F.count("*"), F.count_if("kept")).collect()
     assert sorted(map(tuple, found)) == sorted((k, s, n, 0 if s == "junk" else n) for k, s, n, _ in kinds)
 
