@@ -11,22 +11,29 @@ from freightlens.session import checkpoint_root
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, its smallest id, for the ends of the edges ``a``, ``b``.
 
-    Each round replaces every id by the smallest one among itself and its neighbours and
-    drops the edges that have become loops. The rounds shrink the graph quickly: the edges of
-    a star are gone after one. Edges with a null end are ignored.
+    Each round merges every vertex into the first one among itself and its neighbours and drops the
+    edges that have become loops. Which vertex is first is decided by a hash of the ids: in the order of the ids
+    themselves, a chain of versions would get only one vertex shorter in a round. The order holds for two
+    rounds, which any star is gone after, and then changes with every round, so that each about halves a chain.
+    Edges with a null end are ignored.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.where("a <> b").select("a", "b")
-    edges = edges.union(edges.select("b", "a")).distinct().checkpoint()
-    found = None
-    while found is None or not edges.isEmpty():
-        nearest = edges.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("to")).checkpoint()
+    edges = edges.where("a <> b").select(F.col("a").cast("long"), F.col("b").cast("long"))
+    # the hash of a single long is one-to-one, so it can stand for the vertex
+    edges = (edges.union(edges.select("b", "a")).distinct()
+             .select(F.col("a").alias("id"), F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")).checkpoint())
+    found = edges.select("id", F.col("a").alias("component")).distinct()
+    edges = edges.select("a", "b")
+    rounds = 0
+    while not edges.isEmpty():
+        rounds += 1
+        renamed = F.xxhash64 if rounds > 1 else F.col
+        nearest = (edges.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("first"))
+                   .select("a", renamed("first").alias("to")).checkpoint())
         edges = (edges.join(nearest, "a").select(F.col("to").alias("a"), F.col("b").alias("end"))
                  .join(nearest.select(F.col("a").alias("end"), F.col("to").alias("b")), "end")
                  .where("a <> b").select("a", "b").distinct().checkpoint())
-        if found is None:
-            found = nearest.select(F.col("a").alias("id"), F.col("to").alias("component"))
-        else:
-            found = (found.join(nearest, found["component"] == nearest["a"], "left")
-                     .select("id", F.coalesce("to", "component").alias("component"))).checkpoint()
-    return found
+        found = (found.join(nearest, found["component"] == nearest["a"], "left")
+                 .select("id", F.coalesce(F.col("to"), renamed("component")).alias("component"))).checkpoint()
+    lowest = found.groupBy("component").agg(F.min("id").alias("lowest"))
+    return found.join(lowest, "component").select("id", F.col("lowest").alias("component")).checkpoint()

@@ -33,6 +33,8 @@ LABEL = 12
 RECALL = 0.99999
 #: Texts that a task compares at a time. Larger groups are dealt into blocks that meet pairwise.
 BLOCK_ROWS = 1500
+#: Parts into which the texts of one prefix are dealt.
+PARTS = 64
 #: Shingles that are hashed, or compared, at a time.
 BLOCK_COLUMNS = 4096
 
@@ -169,9 +171,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     folded = (signed.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
                                             F.first("prefixes").alias("prefixes")).checkpoint())
 
-    met = folded.select("first", F.explode("prefixes").alias("prefix"))
-    met = met.withColumn("other", F.min("first").over(Window.partitionBy("prefix")))
-    groups = connected_components(met.select(F.col("first").alias("a"), F.col("other").alias("b")))
+    groups = connected_components(_met(folded.select("first", F.explode("prefixes").alias("prefix"))))
     links = _verified(docs, folded, groups, similarity).checkpoint()
 
     classes = connected_components(links.select(F.col("id").alias("a"), F.col("to").alias("b")))
@@ -185,6 +185,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return named.union(nameless).withColumnRenamed("id", "doc_id")
 
 
+def _met(labelled: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the texts ``first`` of each ``prefix``.
+
+    A frequent prefix is dealt into ``PARTS`` parts. Each text is connected to the smallest one of its part, and
+    these are connected to the smallest of all.
+    """
+    part = F.pmod(F.xxhash64("first"), F.lit(PARTS))
+    dealt = labelled.withColumn("lowest", F.min("first").over(Window.partitionBy("prefix", part)))
+    heads = (dealt.where("first = lowest")
+             .withColumn("lowest", F.min("first").over(Window.partitionBy("prefix"))))
+    return (dealt.union(heads).where("first <> lowest")
+            .select(F.col("first").alias("a"), F.col("lowest").alias("b")))
+
+
 def _verified(docs: DataFrame, folded: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """``n`` links of text ``id`` within a block of its group, and ``to``, the
     smallest id that links within the block lead to."""

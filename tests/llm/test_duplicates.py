@@ -6,6 +6,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+from pyspark.sql.classic.dataframe import DataFrame
 
 from freightlens.llm import repeated_passages
 from freightlens.llm.components import connected_components
@@ -70,6 +71,15 @@ def test_components(spark):
     assert {r.id: r.component for r in rows} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 8: 7, 9: 7}
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    empty = DataFrame.isEmpty
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda edges: rounds.append(1) or empty(edges))
+    chain = spark.range(1, 1000).selectExpr("id a", "id + 1 b")
+    assert connected_components(chain).groupBy("component").count().collect() == [(1, 1000)]
+    assert len(rounds) <= 15
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     texts = [None, "", "one two", "one two", "one  two three", "w " * 3000, "w " * 30]
