@@ -21,31 +21,45 @@ from freightlens.llm.repeated_passages import without_repeated_passages
 from freightlens.session import new_work_dir
 
 
+def _set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and the others in a struct ``rest``, where no added column can replace them."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("rest"))
+
+
+def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` from a changed ``text`` and ``rest``; ``n_chars`` follows the text."""
+    n_chars = F.length("text").cast(like.schema["n_chars"].dataType)
+    return docs.select(*[n_chars.alias(c) if c == "n_chars" else F.col(c) if c in ("doc_id", "text")
+                         else F.col("rest")[c].alias(c) for c in like.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    judged = with_verdicts(docs.withColumn("statistics", text_statistics(F.col("text"))))
-    return judged.where("kept").select(docs.columns)
+    """Documents that pass the quality rules. Null, empty and very short texts fail them; equal rows share their lot."""
+    counted = docs.select("lang", "source", text_statistics(F.col("text")).alias("statistics"),
+                          F.struct(*docs.columns).alias("doc"))
+    return with_verdicts(counted).where("kept").select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
+    """The document with the smallest id of each class of near duplicates.
+
+    Texts without words, null ones among them, are like no other and stay. So do rows without an id, and rows that
+    share the smallest id.
+    """
     others = near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages that earlier ones have."""
-    return (without_repeated_passages(docs)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    """All documents, without the passages that ones of smaller id have. Null texts stay null."""
+    return _with_text(without_repeated_passages(_set_apart(docs, "doc_id", "text")), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with a placeholder for each piece of personal data."""
-    found = with_personal_data(docs.withColumn("candidates", candidate_spans(F.col("text"))))
-    return (found.withColumn("text", masked("text", "spans"))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    """All documents, with a placeholder for each piece of personal data. Null texts stay null."""
+    found = with_personal_data(_set_apart(docs, "doc_id", "text")
+                               .withColumn("candidates", candidate_spans(F.col("text"))))
+    return _with_text(found.withColumn("text", masked("text", "spans")), docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
