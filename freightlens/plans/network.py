@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import numbers, places
-from freightlens.operators import approx, curation, graph, lifetimes, network
+from freightlens.operators import approx, curation, graph, lifetimes, network, regions
 from freightlens.operators.normalize import freight_typed
 from freightlens.session import new_work_dir
 from freightlens.sources import export
@@ -229,6 +229,13 @@ def city_hub_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.link_scores(cities, pairs).select(F.col("id").alias("label"), "score")
 
 
+def freight_regions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities grouped into regions that trade mostly within themselves, for placing depots and trucks."""
+    pairs = network.pair_counts(_edges(spark, data_dir, "city")).toDF("src", "dst", "n")
+    state = F.substring_index("id", " - ", 1)
+    return regions.find_regions(pairs, state).withColumnRenamed("id", "label")
+
+
 def return_loads_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.return_loads(network.route_edges(_history(spark, data_dir), "city", keep=["run_stamp"]))
 
