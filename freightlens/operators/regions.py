@@ -24,8 +24,8 @@ def find_regions(pairs: DataFrame, start: Column, tolerance: float = TOLERANCE,
 
     ``n`` is a pair's number of parallel edges; direction doesn't matter, and a loop has two ends at its vertex.
     ``start`` groups the vertices by their ``id``. From there, vertices move to the region where they raise the
-    modularity most, regions merge in pairs, and those in several pieces are split, until none of these
-    helps. The modularity never falls, since joint moves that lower it are taken back and fewer are tried. Each
+    modularity most, regions merge with their best partners, and those in several pieces are split, until none of these
+    helps. The modularity never falls, since joint changes that lower it are taken back and fewer are tried. Each
     step depends on the data alone, so the result repeats. The run fails with
     :class:`IterationLimitReached` after ``max_rounds`` steps.
     """
@@ -56,12 +56,13 @@ def find_regions(pairs: DataFrame, start: Column, tolerance: float = TOLERANCE,
             to = made.select("id", F.coalesce("near", _name(number, F.col("id").cast("string"))).alias("to"))
             placed = _cut(placed.join(to, "id", "left").select("id", "ends", F.coalesce("to", "region").alias("region")))
             continue
-        sure = True
-        merged = _cut(_merges(placed, choices, all_ends, tolerance))
+        sure = failures > 0
+        merged = _cut(_merges(placed, choices, all_ends, tolerance, only_pairs=sure))
         if not merged.isEmpty():
             placed = _cut(placed.join(merged, "region", "left")
                           .select("id", "ends", F.coalesce("to", "region").alias("region")))
             continue
+        sure = True
         pieces = _cut(_pieces(placed, links))
         if pieces.select("piece").distinct().count() == placed.select("region").distinct().count():
             return pieces.select("id", F.col("piece").alias("region"))
@@ -115,16 +116,24 @@ def _apart(wanted: DataFrame) -> DataFrame:
             .select(wanted.columns))
 
 
-def _merges(placed: DataFrame, choices: DataFrame, all_ends: int, tolerance: float) -> DataFrame:
-    """Each ``region`` that merges into ``to``: pairs of which each is the other's best partner."""
+def _merges(placed: DataFrame, choices: DataFrame, all_ends: int, tolerance: float, only_pairs: bool) -> DataFrame:
+    """Each ``region`` that merges into ``to``: pairs of which each is the other's best partner.
+
+    Unless ``only_pairs``, whose gains add up, regions whose best partner is in such a pair join it.
+    """
     edges = F.lit(all_ends / 2)
     gain = F.col("n") / edges - F.col("total") * F.col("near_total") / (2 * edges * edges)
     rank = F.struct(gain.alias("gain"), F.least("region", "near").alias("a"), F.greatest("region", "near").alias("b"))
     best = (choices.where("near <> region").groupBy("region", "near").agg(F.sum("n").alias("n"))
             .join(_totals(placed, "region", "total"), "region").join(_totals(placed, "near", "near_total"), "near")
             .where(gain > tolerance).groupBy("region").agg(F.max(rank).alias("pair")))
-    return (best.groupBy("pair.a", "pair.b").agg(F.count("*").alias("sides")).where("sides = 2")
-            .select(F.col("b").alias("region"), F.col("a").alias("to")))
+    pairs = best.groupBy("pair.a", "pair.b").agg(F.count("*").alias("sides")).where("sides = 2")
+    if only_pairs:
+        return pairs.select(F.col("b").alias("region"), F.col("a").alias("to"))
+    partner = F.when(F.col("region") == F.col("pair.a"), F.col("pair.b")).otherwise(F.col("pair.a"))
+    return (best.select("region", partner.alias("partner"))
+            .join(pairs.select(F.explode(F.array("a", "b")).alias("partner"), F.col("a").alias("to")), "partner")
+            .where("region <> to").select("region", "to"))
 
 
 def _pieces(placed: DataFrame, links: DataFrame) -> DataFrame:
