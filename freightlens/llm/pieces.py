@@ -1,15 +1,13 @@
 """SentencePiece ids of whole texts and the texts that ids decode to.
 
-In many SentencePiece vocabularies no piece holds a white-space marker or a
-newline after another character, so no piece can cross from one word into
-the next. Then each distinct word is segmented once, kept in a table, and
-its ids are joined back in the order of the words. The vocabulary is
-checked for this first; with any other, whole texts are segmented.
+Texts go to the library whole, a few at a time: their ids are Python numbers there, which take
+many times the memory of the text. Nothing is kept from one text to the next, so memory and time don't depend
+on how many different words the texts have.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,10 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm.words import WordTable, cut_words
 from freightlens.session import ship_package
 
-MARKER = "▁"
+#: Texts that are segmented at a time.
+TEXTS = 32
 
 
 @lru_cache(maxsize=2)
@@ -31,83 +29,29 @@ def _processor(model: bytes):
     return SentencePieceProcessor(model_proto=model)
 
 
-def splits_at_words(model: bytes) -> bool:
-    """Whether words can be segmented on their own: by the vocabulary and the text's normal form."""
-    p = _processor(model)
-    crossing = re.compile(f"[^{MARKER}]{MARKER}|.\n|\n.", re.DOTALL)
-    probe = "Aé  ﬁ\n① b "  # normalizers change some of these characters
-    return (not any(crossing.search(p.id_to_piece(i)) for i in range(p.get_piece_size()))
-            and p.normalize(probe).replace(MARKER, " ") == " " + probe)
+def _encoded(p, texts: pd.Series) -> Iterator[list[list[int]]]:
+    """Ids of some texts at a time, with begin and end id; null counts as empty."""
+    for first in range(0, len(texts), TEXTS):
+        yield p.encode([t or "" for t in texts.iloc[first:first + TEXTS]], add_bos=True, add_eos=True, num_threads=1)
 
 
-def _word_segmenter(p):
-    """A function of words that start with a space or newline: their ids as bytes."""
-    def of_words(words: list[str]):
-        # A space that starts a word is the one that the library puts before any text.
-        # Before a newline it stays a piece of its own, which is dropped.
-        ids = p.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
-        return (np.array(x if w[0] == " " else x[1:], "<u4").tobytes()
-                for w, x in zip(words, ids, strict=True))
-
-    return of_words
-
-
-@lru_cache(maxsize=2)
-def _encoder(model: bytes, by_word: bool):
-    p = _processor(model)
-    table = WordTable(_word_segmenter(p))
-
-    def encode(text: str) -> bytes:
-        if not text:
-            body = b""
-        elif by_word:
-            body = b"".join(table(cut_words(" " + text.replace(MARKER, " "))))
-        else:
-            body = np.array(p.encode(text), "<u4").tobytes()
-        return np.uint32(p.bos_id()).tobytes() + body + np.uint32(p.eos_id()).tobytes()
-
-    return encode
-
-
-@lru_cache(maxsize=2)
-def _round_trip(model: bytes, by_word: bool):
-    """A function of a text: its ids as bytes and the text that they decode to."""
-    p = _processor(model)
-    encode = _encoder(model, by_word)
-    if not by_word:
-        def whole(text: str) -> tuple[bytes, str]:
-            ids = encode(text)
-            return ids, p.decode(np.frombuffer(ids, "<u4").tolist())
-        return whole
-
-    start, end = (np.uint32(i).tobytes() for i in (p.bos_id(), p.eos_id()))
-    letter = p.piece_to_id("a")  # before a word, it keeps the word's own marker from being dropped
-    segmented = WordTable(_word_segmenter(p), limit=500_000)
-    joined = WordTable(lambda parts: (t[1:] for t in p.decode(
-        [[letter, *np.frombuffer(x, "<u4").tolist()] for x in parts])), limit=500_000)
-
-    def words(text: str) -> tuple[bytes, str]:
-        if not text:
-            return start + end, ""
-        parts = segmented(cut_words(" " + text.replace(MARKER, " ")))
-        return start + b"".join(parts) + end, "".join(joined(parts))[1:]
-
-    return words
+def _as_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 def encode_and_decode(text: str | Column, model_file: str) -> Column:
     """``ids`` of each whole text, as :func:`encode_pieces` returns them, and ``decoded``, their text.
 
-    Both come from one pass over the text: each distinct word is segmented once and its ids are decoded once.
+    Both come from one pass over the text.
     """
     ship_package(SparkSession.active())
     model = Path(model_file).read_bytes()
-    by_word = splits_at_words(model)
 
     @F.pandas_udf("ids binary, decoded string")
     def both(texts: pd.Series) -> pd.DataFrame:
-        convert = _round_trip(model, by_word)
-        return pd.DataFrame([convert(t) for t in texts], columns=["ids", "decoded"], dtype=object)
+        p = _processor(model)
+        rows = [(_as_bytes(ids), p.decode(ids)) for some in _encoded(p, texts) for ids in some]
+        return pd.DataFrame(rows, columns=["ids", "decoded"], dtype=object)
 
     return both(text)
 
@@ -119,12 +63,10 @@ def encode_pieces(text: str | Column, model_file: str) -> Column:
     """
     ship_package(SparkSession.active())
     model = Path(model_file).read_bytes()
-    by_word = splits_at_words(model)
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        encoded = _encoder(model, by_word)
-        return pd.Series([encoded(t) for t in texts], dtype=object)
+        return pd.Series([_as_bytes(ids) for some in _encoded(_processor(model), texts) for ids in some], dtype=object)
 
     return encode(text)
 

@@ -6,11 +6,12 @@ import os
 import struct
 from zlib import crc32
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from freightlens.llm.packing import Piece, pack_documents, pack_windows
-from freightlens.llm.pieces import decode_pieces, encode_and_decode, encode_pieces
+from freightlens.llm.pieces import _encoded, _processor, decode_pieces, encode_and_decode, encode_pieces
 from freightlens.llm.token_counts import with_token_counts
 from freightlens.llm.words import WordTable, cut_words
 
@@ -102,3 +103,18 @@ def test_empty_table(docs):
     assert with_token_counts(none, file("word_bpe_49k.json")).count() == 0
     assert pack_documents(none, file("byte_bpe_50k.tiktoken")).count() == 0
     assert none.select(F.length(encode_pieces("text", file("piece_bpe_32k.model")))).count() == 0
+
+
+def test_segmenting_keeps_nothing_of_earlier_texts():
+    import tracemalloc
+
+    with open(file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    texts = pd.Series([" ".join(f"word{i}x{j}" for j in range(200)) for i in range(300)])  # made up, no word twice
+    list(_encoded(_processor(model), texts[:1]))
+    tracemalloc.start()
+    try:
+        assert sum(len(some) for some in _encoded(_processor(model), texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[0] < 500_000
+    finally:
+        tracemalloc.stop()
