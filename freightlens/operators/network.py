@@ -77,13 +77,24 @@ def identity_columns() -> list[Column]:
             numbers.whole_int("KM").alias("KM"), "Produto", "Especie", "Veiculo_1", "Veiculo_2"]
 
 
+def identity_key() -> Column:
+    """The columns that tell ads apart as 16 bytes of their checksum, so that rows stay small where ads meet.
+
+    Each value goes in with its length, so different ads never give the same text; null differs from all values.
+    """
+    values = [F.coalesce(F.concat(F.length(c.cast("string")).cast("string"), F.lit(":"), c.cast("string")), F.lit("-"))
+              for c in (F.col(c) if isinstance(c, str) else c for c in identity_columns())]
+    return F.substring(F.unhex(F.sha2(F.concat(*values), 256)), 1, 16)
+
+
 def run_churn(history: DataFrame) -> DataFrame:
     """Per run: its distinct ads, those in no earlier run, and the previous run's that are gone."""
     runs = history.select("run_stamp").distinct().withColumn(
         "run", F.row_number().over(Window.orderBy("run_stamp")))  # one row per run
-    ads = (history.select("run_stamp", *identity_columns()).distinct()
+    # dealt by ad first: the distinct rows and the windows then need no further exchange
+    ads = (history.select("run_stamp", identity_key().alias("ad")).repartition("ad").distinct()
            .join(F.broadcast(runs), "run_stamp"))
-    seen = Window.partitionBy(*[c for c in ads.columns if c not in ("run_stamp", "run")]).orderBy("run")
+    seen = Window.partitionBy("ad").orderBy("run")
     counts = (ads.select("run_stamp", "run", F.row_number().over(seen).alias("time"),
                          F.lead("run").over(seen).alias("next"))
               .groupBy("run_stamp", "run")

@@ -80,3 +80,17 @@ def test_distinct_estimates_against_exact_counts(spark, sf01):
     got = approx.distinct_estimates(edges, "uf", {"n": F.col("target")})
     exact = {r.uf: r.n for r in edges.groupBy("uf").agg(F.countDistinct("target").alias("n")).collect()}
     assert {r.uf: r.n for r in got.collect()} == pytest.approx(exact, rel=0.05)
+
+
+def test_identity_key_keeps_different_ads_apart(spark):
+    same = "1", "20210201_2330", "RJ", "SP", "A", "B", "100", "0", "0", " 1.000,00", "x", "y", None, None, "2021", "2", "1"
+    columns = [f.name for f in FREIGHT_HISTORY.fields]
+
+    def row(**changes):
+        return [int(same[0]), *({**dict(zip(columns, same)), **changes}[c] for c in columns[1:])]
+
+    rows = [row(), row(Origem="a", Preco=None, PED="1"),  # case, price and flags don't matter
+            row(Veiculo_1=""), row(Veiculo_1="-"), row(Produto="x1:y", Especie=""), row(Produto="", Especie="x1:y"),
+            row(KM=None)]
+    keys = [bytes(r[0]) for r in spark.createDataFrame(rows, FREIGHT_HISTORY).select(network.identity_key()).collect()]
+    assert keys[0] == keys[1] and len(set(keys)) == len(keys) - 1 and {len(k) for k in keys} == {16}
