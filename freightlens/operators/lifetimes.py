@@ -1,7 +1,7 @@
 """Ads over several runs: how their price moved and how long they stayed online.
 
 The history writes an ad again in every run while it is online. Its rows are told apart from those of other
-ads by :func:`freightlens.operators.network.identity_columns`.
+ads by :func:`freightlens.operators.network.identity_key`.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from freightlens.functions import numbers
-from freightlens.operators.network import identity_columns
+from freightlens.operators.network import identity_key
 
 
-def _appearances(history: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A row for each ad and run, and the columns that make up an ad."""
-    rows = history.select("run_stamp", "ad_id", numbers.price_whole_units("Preco").alias("preco"), *identity_columns())
-    ad = [c for c in rows.columns if c not in ("run_stamp", "ad_id", "preco")]
+def _appearances(history: DataFrame) -> DataFrame:
+    """A row for each ad and run. All rows of an ad are dealt to one task, once."""
+    rows = history.select("run_stamp", "ad_id", numbers.price_whole_units("Preco").alias("preco"),
+                          identity_key().alias("ad")).repartition("ad")
     priced_id = F.when(F.col("preco").isNotNull(), F.col("ad_id"))  # the last row with a price gives it
-    return rows.groupBy("run_stamp", *ad).agg(
-        F.min("ad_id").alias("first_ad_id"), F.max_by("preco", priced_id).alias("preco")), ad
+    return rows.groupBy("run_stamp", "ad").agg(
+        F.min("ad_id").alias("first_ad_id"), F.max_by("preco", priced_id).alias("preco"))
 
 
 def price_history(history: DataFrame) -> DataFrame:
@@ -29,15 +29,14 @@ def price_history(history: DataFrame) -> DataFrame:
     Runs without the ad or without a price don't end a stretch; a price that returns after another one is a new
     version. ``first_ad_id`` names the ad by its smallest row id. Ads that never have a price have no row.
     """
-    runs, ad = _appearances(history)
-    in_order = Window.partitionBy(*ad).orderBy("run_stamp")
-    priced = (runs.withColumn("first_ad_id", F.min("first_ad_id").over(Window.partitionBy(*ad)))
+    in_order = Window.partitionBy("ad").orderBy("run_stamp")
+    priced = (_appearances(history).withColumn("first_ad_id", F.min("first_ad_id").over(Window.partitionBy("ad")))
               .where(F.col("preco").isNotNull())
               .withColumn("changed", (~F.lag("preco").over(in_order).eqNullSafe(F.col("preco"))).cast("int"))
               .withColumn("version", F.sum("changed").over(in_order).cast("int")))
-    return (priced.groupBy("first_ad_id", "version")
+    return (priced.groupBy("ad", "first_ad_id", "version")
             .agg(F.first("preco").alias("preco"), F.min("run_stamp").alias("from_run"),
-                 F.max("run_stamp").alias("to_run"), F.count("*").alias("runs")))
+                 F.max("run_stamp").alias("to_run"), F.count("*").alias("runs")).drop("ad"))
 
 
 def time_online(history: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def time_online(history: DataFrame) -> DataFrame:
     """
     runs = history.select("run_stamp").distinct().withColumn(
         "run", F.row_number().over(Window.orderBy("run_stamp")))  # one row per run
-    rows = history.select("run_stamp", *identity_columns())
+    rows = history.select("run_stamp", identity_key().alias("ad"), F.upper("UF_origem").alias("UF_origem"))
     last = runs.agg(F.max("run").alias("last_run"))  # one row
     ages = (rows.join(F.broadcast(runs), "run_stamp").drop("run_stamp")
             .groupBy(*[c for c in rows.columns if c != "run_stamp"])

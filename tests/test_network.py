@@ -8,7 +8,7 @@ from statistics import quantiles
 import pytest
 from pyspark.sql import functions as F
 
-from freightlens.operators import approx, network
+from freightlens.operators import approx, lifetimes, network
 from freightlens.plans import etl
 from freightlens.plans import network as jobs
 from freightlens.sources.tables import FREIGHT_HISTORY, read_table
@@ -94,3 +94,11 @@ def test_identity_key_keeps_different_ads_apart(spark):
             row(KM=None)]
     keys = [bytes(r[0]) for r in spark.createDataFrame(rows, FREIGHT_HISTORY).select(network.identity_key()).collect()]
     assert keys[0] == keys[1] and len(set(keys)) == len(keys) - 1 and {len(k) for k in keys} == {16}
+
+
+def test_rows_of_an_ad_meet_once_and_as_small_rows(spark):
+    history = spark.createDataFrame([], FREIGHT_HISTORY)
+    for job, uses in ((network.run_churn, 2), (lifetimes.price_history, 1)):  # churn joins its counts with themselves
+        plan = job(history)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(ad#") == uses and "Produto" not in plan.split("Exchange hash")[0]
+        assert "run_stamp#" not in "".join(x for x in plan.splitlines() if "hashpartitioning(ad#" in x)
