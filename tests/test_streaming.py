@@ -63,3 +63,14 @@ def test_running_demand_equals_batch(spark):
     want = {r.label: r.size for r in network.appearance_counts(
         network.route_edges(history, "state")).collect()}
     assert got == want == {"SP": 3, "RJ": 2, "MG": 1}
+
+
+def test_a_batch_writes_one_file_for_each_run_date(spark):
+    work = new_work_dir(spark, "ingest-files")
+    landing, hist, quar, ckpt = (f"{work}/{n}" for n in ("landing", "history", "quarantine", "ckpt"))
+    days = [datetime(2022, 2, d, 12) for d in (1, 2)]
+    rows = [(i, f"u{i}", days[i % 2], days[1], page("SP - A", "RJ - B") if i % 4 < 2 else None) for i in range(200)]
+    spark.createDataFrame(rows, AD_PAGES).coalesce(1).write.parquet(landing)
+    ingest.ingest_pages(spark, landing, hist, quar, ckpt)
+    assert len(ingest.read_history(spark, hist).inputFiles()) == len(ingest.read_quarantine(spark, quar).inputFiles()) == 2
+    assert ingest.read_history(spark, hist).count() == ingest.read_quarantine(spark, quar).count() == 100
