@@ -74,3 +74,21 @@ def test_a_batch_writes_one_file_for_each_run_date(spark):
     ingest.ingest_pages(spark, landing, hist, quar, ckpt)
     assert len(ingest.read_history(spark, hist).inputFiles()) == len(ingest.read_quarantine(spark, quar).inputFiles()) == 2
     assert ingest.read_history(spark, hist).count() == ingest.read_quarantine(spark, quar).count() == 100
+
+
+def test_small_landed_files_share_a_batch(spark):
+    work = new_work_dir(spark, "ingest-batches")
+    landing = f"{work}/landing"
+    for d in (1, 2, 3):
+        day = datetime(2022, 2, d, 12)
+        rows = [(d, f"u{d}", day, day, page("SP - A", "RJ - B")), (10 + d, f"v{d}", day, day, None),
+                (20, "v20", datetime(2022, 2, 1, 12), day, None)]  # delivered with each file
+        spark.createDataFrame(rows, AD_PAGES).coalesce(1).write.parquet(f"{landing}/d{d}")
+    batches = {}
+    for name, size in (("together", {}), ("apart", {"batch_bytes": 1})):
+        hist, quar = f"{work}/{name}/history", f"{work}/{name}/quarantine"
+        ingest.ingest_pages(spark, landing, hist, quar, f"{work}/{name}/ckpt", **size)
+        assert sorted(r.ad_id for r in ingest.read_history(spark, hist).collect()) == [1, 2, 3]
+        assert sorted(r.page_id for r in ingest.read_quarantine(spark, quar).collect()) == [11, 12, 13, 20]
+        batches[name] = spark.read.parquet(hist).select("batch_id").distinct().count()
+    assert batches == {"together": 1, "apart": 3}
