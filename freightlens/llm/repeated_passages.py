@@ -4,8 +4,9 @@ Documents are kept in chunks of a few megabytes. A passage of ``LENGTH`` bytes a
 same anchor, wherever it stands: the place in it where a hash of ``ANCHOR`` bytes is lowest.
 Consecutive passages with one anchor form a run. First the anchors meet, to find those that occur
 in several documents. Then the texts of only their runs meet, each distinct text of a
-chunk once, in a shard that their anchor chooses, so that all equal passages are in one shard. The
-shard's suffix array puts equal passages next to each other, and the common prefixes tell
+chunk once, in a shard that their anchor chooses, so that all equal passages are in one shard. Texts
+that share no whole passage with another one there are left out. The suffix array of the others puts
+equal passages next to each other, and the common prefixes tell
 where they start and end. Each chunk gets back the first document of its passages.
 """
 
@@ -75,8 +76,43 @@ def find_runs(body: np.ndarray, sizes: np.ndarray, shards: int) -> Runs:
     return Runs(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
 
+def with_repeated_windows(texts: list[bytes]) -> np.ndarray:
+    """Which texts have a window that occurs twice or more in all of them; few others are among them.
+
+    Equal windows have equal hashes, so none is missed.
+    """
+    body = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    n = len(body) - LENGTH + 1
+    eight = np.ndarray(len(body) - 7, "<u8", body.tobytes(), strides=(1,))
+    hashes = eight[LENGTH - 8:].copy()
+    for at in range(0, LENGTH - 8, 8):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+        hashes += eight[at:at + n]
+    hashes = mixed(hashes)[np.arange(LENGTH, LENGTH + n) <= np.repeat(np.cumsum(sizes), sizes)[:n]]
+    ordered = np.sort(hashes)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(repeated):
+        return np.zeros(len(texts), bool)
+    place = np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)
+    windows = sizes - LENGTH + 1
+    return np.logical_or.reduceat(repeated[place] == hashes, np.cumsum(windows) - windows)
+
+
 def first_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     """For each window of each text, the smallest owner of a text that has the same window."""
+    result = [np.full(len(t) - LENGTH + 1, owner) for t, owner in zip(texts, owners.tolist(), strict=True)]
+    meeting = np.flatnonzero(with_repeated_windows(texts))
+    if len(meeting):
+        found = _sorted_owners([texts[i] for i in meeting.tolist()], owners[meeting])
+        for i, first in zip(meeting.tolist(), found, strict=True):
+            result[i] = first
+    return result
+
+
+def _sorted_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
+    """The first owners by the suffix array of all texts."""
     body = np.frombuffer(b"".join(texts), np.uint8)
     windows = np.array([len(t) - LENGTH + 1 for t in texts])
     text = np.repeat(np.arange(len(texts)), windows + LENGTH - 1)

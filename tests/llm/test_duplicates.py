@@ -108,3 +108,24 @@ def test_near_duplicates_equal_brute_force(spark):
 def test_prefixes_are_as_long_as_recall_allows():
     length = prefix_length(0.8, 24, 12, 0.99999)
     assert 1 - (1 - 0.8 ** length) ** 24 >= 0.99999 > 1 - (1 - 0.8 ** (length + 1)) ** 24
+
+
+def test_only_texts_that_share_a_passage_are_sorted(monkeypatch):
+    rng = np.random.default_rng(5)
+    # Made-up bytes: three texts share 60 of them, the others nothing.
+    texts = [rng.integers(97, 123, 80, np.uint8).tobytes() for _ in range(200)]
+    texts[:3] = [t[:20] + texts[9][:60] for t in texts[:3]]
+    texts[9] = texts[9][::-1]
+    owners = np.arange(200)[::-1].copy()
+    first: dict[bytes, int] = {}
+    windows = [[t[i:i + 50] for i in range(len(t) - 49)] for t in texts]
+    for owner, found in zip(owners.tolist(), windows, strict=True):
+        for w in found:
+            first[w] = min(owner, first.get(w, owner))
+    sizes = []
+    real = repeated_passages.suffix_array
+    monkeypatch.setattr(repeated_passages, "suffix_array",
+                        lambda body, depth: sizes.append(len(body)) or real(body, depth))
+    got = repeated_passages.first_owners(texts, owners)
+    assert [x.tolist() for x in got] == [[first[w] for w in found] for found in windows]
+    assert sizes == [240]
