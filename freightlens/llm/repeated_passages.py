@@ -31,8 +31,8 @@ LENGTH = 50
 ANCHOR = 16
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
 CHUNK_BYTES = 3_000_000
-#: Windows that are hashed at a time.
-BLOCK = 3_000_000
+#: Windows that are hashed at a time; their hashes fit the processor's cache.
+BLOCK = 250_000
 
 _LOW = np.uint64(2 ** 32 - 1)
 _LAST = np.iinfo(np.int64).max
