@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.session import new_work_dir
+from freightlens.session import written
 
 DEFAULT_MAX_ROUNDS = 100_000
 
@@ -64,14 +64,8 @@ class IterationLimitReached(RuntimeError):
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize and cut lineage as a table in the shared folder.
-
-    Unlike a checkpoint, a table that is read again has its true size, on which the joins of
-    many rounds depend: estimates would multiply with each of them.
-    """
-    path = new_work_dir(df.sparkSession, "graph")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Materialize and cut lineage; wrong estimates of sizes would multiply with each round."""
+    return written(df, "graph")
 
 
 def _bypass(edges: DataFrame, number: int) -> tuple[DataFrame, DataFrame] | None:
