@@ -26,7 +26,8 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame,
                     src: str = "src", dst: str = "dst") -> DataFrame:
     """Triangles through every vertex of the undirected simple graph of ``edges``.
 
-    Edges are oriented from the endpoint of lower ``(degree, id)`` to the
+    Vertices get numbers, so that lists of neighbours stay small however long the ids are.
+    Edges are oriented from the endpoint of lower ``(degree, number)`` to the
     higher one, which bounds every out-neighbourhood by ``sqrt(2m)`` for
     ``m`` undirected edges (Suri and Vassilvitskii, WWW 2011): a hub with
     thousands of neighbours keeps only its few higher-degree neighbours as
@@ -35,26 +36,25 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame,
     found exactly once, and credits ``u``, ``w`` and ``x``. Vertices in no
     triangle get 0.
     """
-    und = simple_undirected(edges, src, dst)
-    deg = (und.select(F.explode(F.array("a", "b")).alias("v"))
-           .groupBy("v").agg(F.count(F.lit(1)).alias("d")))
-    da = deg.select(F.col("v").alias("a"), F.col("d").alias("da"))
-    db = deg.select(F.col("v").alias("b"), F.col("d").alias("db"))
-    a_first = ((F.col("da") < F.col("db"))
-               | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b"))))
-    oriented = (und.join(da, "a").join(db, "b")
-                .select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("w")))
+    und = _cut(simple_undirected(edges, src, dst))
+    deg = _cut(und.select(F.explode(F.array("a", "b")).alias("id"))
+               .groupBy("id").agg(F.count(F.lit(1)).alias("d"))
+               .withColumn("number", F.monotonically_increasing_id()))
+    a, b = (deg.select(F.col("id").alias(end), F.struct("d", "number").alias(f"{end}_rank")) for end in ("a", "b"))
+    oriented = (und.join(a, "a").join(b, "b")
+                .select(F.least("a_rank", "b_rank")["number"].alias("u"),
+                        F.greatest("a_rank", "b_rank")["number"].alias("w")))
     out = oriented.groupBy("u").agg(F.collect_list("w").alias("nu"))
     out_w = out.select(F.col("u").alias("w"), F.col("nu").alias("nw"))
     closed = (oriented.join(out, "u").join(out_w, "w")
               .select("u", "w", F.array_intersect("nu", "nw").alias("x")))
     credits = closed.select(F.inline(F.concat(
-        F.array(F.struct(F.col("u").alias("id"), F.size("x").alias("t")),
-                F.struct(F.col("w").alias("id"), F.size("x").alias("t"))),
-        F.transform("x", lambda x: F.struct(x.alias("id"), F.lit(1).alias("t"))))))
+        F.array(F.struct(F.col("u").alias("number"), F.size("x").alias("t")),
+                F.struct(F.col("w").alias("number"), F.size("x").alias("t"))),
+        F.transform("x", lambda x: F.struct(x.alias("number"), F.lit(1).alias("t"))))))
     per_vertex = (credits.where(F.col("t") > 0)
-                  .groupBy("id").agg(F.sum("t").cast("bigint").alias("triangles")))
+                  .groupBy("number").agg(F.sum("t").cast("bigint").alias("triangles"))
+                  .join(deg, "number").select("id", "triangles"))
     return (vertices.select("id").join(per_vertex, "id", "left")
             .select("id", F.coalesce("triangles", F.lit(0).cast("bigint")).alias("triangles")))
 

@@ -126,3 +126,13 @@ def test_link_scores_equal_a_dense_solution(spark):
     assert all(abs(got[i] / exact[i] - 1) < 0.01 for i in range(n))
     with pytest.raises(graph.IterationLimitReached):
         graph.link_scores(v, e, follow, max_rounds=2)
+
+
+def test_lists_of_neighbours_hold_numbers_instead_of_long_labels(spark):
+    names = [c * 300 for c in "abcd"]
+    edges = spark.createDataFrame([(names[i], names[j]) for i, j in [(0, 1), (1, 2), (2, 0), (2, 3)]],
+                                  "src string, dst string")
+    counts = graph.triangle_counts(spark.createDataFrame([(n,) for n in names], "id string"), edges)
+    assert {r.id[0]: r.triangles for r in counts.collect()} == {"a": 1, "b": 1, "c": 1, "d": 0}
+    plan = counts._jdf.queryExecution().optimizedPlan().toJSON().replace(" ", "")
+    assert '"elementType":"long"' in plan and '"elementType":"string"' not in plan
