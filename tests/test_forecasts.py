@@ -6,7 +6,7 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
-from freightlens.operators import network
+from freightlens.operators import network, pricing
 from freightlens.plans import model
 from freightlens.sources.tables import read_table
 
@@ -48,3 +48,19 @@ def test_model_selection_tests_each_row_once(spark, sf001):
     assert [(r.maxIter, r.regParam, r.ads) for r in rows] == [(100, 0.01, n), (30, 0.1, n)]
     assert all(abs(r.majority_share - largest / n) < 1e-12 and 0 <= r.accuracy <= 1 for r in rows)
     assert [r.best for r in rows] == [rows[0].accuracy >= rows[1].accuracy, rows[0].accuracy < rows[1].accuracy]
+
+
+def test_quotes_hash_features_once_and_learn_from_every_row(spark, monkeypatch):
+    ads = spark.createDataFrame(
+        [("2021", str(1 + i % 3), 100 + 10 * i, (100 + 10 * i) * (3 + i % 2), "SP", "RJ", "A", f"B{i % 5}", "x", "y", None, None)
+         for i in range(60) for _ in range(1 + i % 4)],
+        "Ano string, Mes string, km int, preco long, " + ", ".join(f"{c} string" for c in pricing.TRAITS))
+    hashed = []
+    transform = pricing.FeatureHasher.transform
+    monkeypatch.setattr(pricing.FeatureHasher, "transform", lambda self, df: hashed.append(1) or transform(self, df))
+    hasher, got = pricing.fit_quotes(ads).stages
+    assert len(hashed) == 1
+    rows = hasher.transform(pricing._with_features(ads)).withColumn("log_rate", F.log(F.col("preco") / F.col("km")))
+    want = pricing.LinearRegression(labelCol="log_rate", regParam=got.getOrDefault("regParam"), maxIter=50).fit(rows)
+    assert abs(got.coefficients.toArray() - want.coefficients.toArray()).max() < 1e-4
+    assert abs(got.intercept - want.intercept) < 1e-3
