@@ -7,6 +7,10 @@ the state store under the checkpoint; after every batch the complete
 updated table is written as ``<out>/batch_id=<n>``, and readers take the
 newest one. A restart resumes from the checkpoint and a replayed batch
 rewrites its own folder.
+
+Batches follow one another, so a large run must be read by several tasks.
+Parquet files are split between row groups only: write run files with
+``RUN_FILE_WRITE``. A file with a single row group is read by one task.
 """
 
 from __future__ import annotations
@@ -18,6 +22,12 @@ from pyspark.sql import types as T
 from freightlens.operators import network
 from freightlens.sources.tables import FREIGHT_HISTORY
 
+#: Write options for run files: row groups of about a megabyte, which tasks read side by side.
+RUN_FILE_WRITE = {"parquet.block.row.count.limit": 50_000}
+
+#: Least bytes of a run file for a task. Spark's own 4 MB would leave most cores idle in a batch.
+_TASK_BYTES = 2 ** 20
+
 
 def _write_table(df: DataFrame, batch_id: int, out_root: str) -> None:
     # The complete table has one row per state label: a single small file.
@@ -39,8 +49,11 @@ def run_state_demand(spark: SparkSession, runs: str, out_root: str, checkpoint:
     edges = network.route_edges(stream, "state")
     counts = (edges.select(F.explode(F.array("source", "target")).alias("label"))
               .groupBy("label").agg(F.count(F.lit(1)).alias("size")))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions),
+                "spark.sql.files.openCostInBytes": str(_TASK_BYTES)}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = (counts.writeStream.outputMode("complete")
                  .foreachBatch(lambda df, bid: _write_table(df, bid, out_root))
@@ -48,7 +61,8 @@ def run_state_demand(spark: SparkSession, runs: str, out_root: str, checkpoint:
                  .trigger(availableNow=True)
                  .start())
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from freightlens.operators import network
 from freightlens.session import new_work_dir
@@ -65,6 +66,43 @@ def test_running_demand_equals_batch(spark):
     assert got == want == {"SP": 3, "RJ": 2, "MG": 1}
 
 
+def test_a_large_run_file_is_read_by_several_tasks(spark):
+    work = new_work_dir(spark, "demand-tasks")
+    texts = {"UF_Destino": "RJ", "UF_origem": "SP", "KM": "100", "PED": "0", "Pton": "0", "Preco": " 1.000,00"}
+    rows = spark.range(120_000).select(
+        F.col("id").alias("ad_id"), F.lit("20210201_2330").alias("run_stamp"),
+        *[F.sha2(F.col("id").cast("string"), 256).alias(c) if c == "Produto" else F.lit(texts.get(c)).cast("string").alias(c)
+          for c in FREIGHT_HISTORY.names[2:]])
+    rows.coalesce(1).write.options(**demand.RUN_FILE_WRITE).parquet(f"{work}/runs")
+    runs = []
+
+    class Started(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            runs.append(str(event.runId))
+
+        def onQueryProgress(self, event):
+            pass
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    listener = Started()
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.streams.addListener(listener)
+    try:
+        demand.run_state_demand(spark, f"{work}/runs", f"{work}/out", f"{work}/ckpt")
+    finally:
+        spark.streams.removeListener(listener)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(runs[0]) for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) >= 3
+    assert {r.label: r.size for r in demand.latest_table(spark, f"{work}/out").collect()} == {"SP": 120_000, "RJ": 120_000}
+
+
 def test_a_batch_writes_one_file_for_each_run_date(spark):
     work = new_work_dir(spark, "ingest-files")
     landing, hist, quar, ckpt = (f"{work}/{n}" for n in ("landing", "history", "quarantine", "ckpt"))
